@@ -19,28 +19,45 @@ MAX_BROADCAST = 2_000_000
 def load_inline(dictionary: DataFrame, key: str, value: str, max_inline: int = MAX_INLINE) -> dict | None:
     """Read a dictionary of at most ``max_inline`` rows into a Python dict, else return None.
 
+    Values are ``(value, xxhash64 of the key)`` so the caller can bucket keys exactly as Spark hashes them.
     Keys are compared exactly; if a key repeats, the smallest value wins so the result is deterministic.
     """
-    rows = (dictionary.select(F.col(key).alias("k"), F.col(value).alias("v"))
+    rows = (dictionary.select(F.col(key).alias("k"), F.col(value).alias("v"), F.xxhash64(F.col(key)).alias("h"))
             .filter(F.col("k").isNotNull()).limit(max_inline + 1).collect())
     if len(rows) > max_inline:
         return None
     entries: dict = {}
-    for r in rows:
-        if r["k"] not in entries or (r["v"] is not None and (entries[r["k"]] is None or r["v"] < entries[r["k"]])):
-            entries[r["k"]] = r["v"]
+    for k, v, h in rows:
+        old = entries.get(k)
+        if old is None or (v is not None and (old[0] is None or v < old[0])):
+            entries[k] = (v, h)
     return entries
 
 
-def map_literal(entries: dict, value_type: str) -> Column:
-    """A literal ``map`` column of the given entries (constant-folded by Catalyst)."""
+def sql_literal(value) -> str:
+    """A Python value as a Spark SQL literal."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def map_sql(entries: dict, value_type: str) -> str:
+    """SQL text of a literal ``map<string, value_type>`` of the given entries."""
     keys = sorted(entries)
     if not keys:
-        return F.create_map().cast(f"map<string,{value_type}>")
-    return F.map_from_arrays(
-        F.array(*[F.lit(k) for k in keys]),
-        F.array(*[F.lit(entries[k]) for k in keys]).cast(f"array<{value_type}>"),
-    )
+        return f"CAST(map() AS map<string,{value_type}>)"
+    ks = ", ".join(sql_literal(k) for k in keys)
+    vs = ", ".join(f"CAST({sql_literal(entries[k])} AS {value_type})" for k in keys)
+    return f"map_from_arrays(array({ks}), array({vs}))"
+
+
+def map_literal(entries: dict, value_type: str) -> Column:
+    """A literal ``map`` column of the given entries, built from one SQL expression (constant-folded)."""
+    return F.expr(map_sql(entries, value_type))
 
 
 class InlineDictionary:
@@ -48,17 +65,16 @@ class InlineDictionary:
     indexed by ``xxhash64`` of the key. A map lookup scans its keys, so splitting the entries into buckets
     of a few keys makes each lookup constant-time instead of linear in the dictionary size."""
 
-    def __init__(self, spark, entries: dict, value_type: str, per_bucket: int = 4):
+    def __init__(self, entries: dict, value_type: str, per_bucket: int = 8):
+        """``entries`` maps each key to ``(value, xxhash64 of the key)`` as :func:`load_inline` returns."""
         self.value_type = value_type
         self.buckets = 1
         while self.buckets * per_bucket < len(entries):
             self.buckets *= 2
-        keyed = spark.createDataFrame([(k,) for k in entries], "k string") if entries else None
         groups: list[dict] = [dict() for _ in range(self.buckets)]
-        if keyed is not None:
-            for r in keyed.select("k", F.pmod(F.xxhash64("k"), F.lit(self.buckets)).alias("b")).collect():
-                groups[r["b"]][r["k"]] = entries[r["k"]]
-        self._table = F.array(*[map_literal(g, value_type) for g in groups])
+        for k, (v, h) in entries.items():
+            groups[h % self.buckets][k] = v
+        self._table = F.expr("array(" + ", ".join(map_sql(g, value_type) for g in groups) + ")")
 
     @classmethod
     def load(cls, dictionary: DataFrame, key: str, value: str, value_type: str,
@@ -66,7 +82,7 @@ class InlineDictionary:
         entries = load_inline(dictionary, key, value, max_inline)
         if entries is None:
             return None
-        return cls(dictionary.sparkSession, entries, value_type)
+        return cls(entries, value_type)
 
     def get(self, key: Column) -> Column:
         """Value for ``key``, or null when absent."""

@@ -56,3 +56,8 @@ def local_path(path: str) -> str:
 
 def exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+def is_folder(path: str) -> bool:
+    """True when ``path`` is a local folder (a table written as a folder of part files)."""
+    return os.path.isdir(local_path(path))

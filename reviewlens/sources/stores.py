@@ -72,8 +72,17 @@ def write_search_index(docs: DataFrame, target: str, index: str = "reviews", es_
 
 
 def read_search_index(spark: SparkSession, target: str) -> DataFrame:
-    """Documents of an NDJSON bulk load, one row per ``doc_id`` (the last action for an id wins)."""
-    lines = spark.read.text(target).select(F.split("value", "\n").alias("l"))
-    pairs = lines.select(F.get_json_object(F.col("l")[0], "$.index._id").alias("doc_id"),
-                         F.from_json(F.col("l")[1], "stars int, baseline_label string, bert_label string, timestamp timestamp").alias("d"))
-    return pairs.select("doc_id", "d.*").dropDuplicates(["doc_id"])
+    """Documents of an NDJSON bulk load, one row per ``doc_id``.
+
+    Each bulk file alternates action and document lines, so files are read whole (one task per file) and
+    consecutive lines paired by position.
+    """
+    files = spark.read.option("wholetext", "true").text(target)
+    lines = files.select(F.col("_metadata.file_path").alias("f"),
+                         F.posexplode(F.filter(F.split("value", "\n"), lambda l: l != "")).alias("pos", "line"))
+    actions = lines.filter(F.col("pos") % 2 == 0).select("f", (F.col("pos") / 2).cast("long").alias("i"),
+                                                         F.get_json_object("line", "$.index._id").alias("doc_id"))
+    bodies = lines.filter(F.col("pos") % 2 == 1).select("f", ((F.col("pos") - 1) / 2).cast("long").alias("i"),
+                                                        F.from_json("line", "stars int, baseline_label string, bert_label string, timestamp timestamp").alias("d"))
+    docs = actions.join(bodies, ["f", "i"]).select("doc_id", "d.*")
+    return docs.dropDuplicates(["doc_id"])
