@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 LABELS = ("negative", "neutral", "positive")
 
 
-def class_weights(df: DataFrame, label_col: str, power: float = 1.5) -> DataFrame:
+def class_weights(df: DataFrame, label_col: str, power: float = 1.0) -> DataFrame:
     """Add ``weight`` = (rows / (classes * rows of the class)) ** power, from one small aggregate per class."""
     counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n"), F.count(F.lit(1))).first()
@@ -26,14 +26,20 @@ def class_weights(df: DataFrame, label_col: str, power: float = 1.5) -> DataFram
 
 
 def sentiment_pipeline(text_col: str = "text", label_col: str = "label", features: int = 1 << 16,
-                       reg: float = 0.02, iterations: int = 50) -> Pipeline:
+                       reg: float = 0.02, iterations: int = 50,
+                       thresholds: tuple[float, float, float] = (0.45, 1.0, 1.0)) -> Pipeline:
+    """Words and bigrams, hashed and IDF-weighted, into a class-weighted multinomial logistic regression.
+
+    ``thresholds`` (negative, neutral, positive) scale the class probabilities before the arg-max; a lower
+    negative threshold trades a little precision for recall on complaints, which matter most to a business."""
     words = RegexTokenizer(inputCol=text_col, outputCol="_words", pattern=r"[\p{L}\p{N}_']+", gaps=False, toLowercase=True)
     bigrams = NGram(n=2, inputCol="_words", outputCol="_bigrams")
     merged = SQLTransformer(statement="SELECT *, concat(_words, _bigrams) AS _terms FROM __THIS__")
     tf = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=features)
     idf = IDF(inputCol="_tf", outputCol="_features", minDocFreq=2)
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="weight", family="multinomial",
-                            regParam=reg, elasticNetParam=0.0, maxIter=iterations, predictionCol="_pred")
+                            regParam=reg, elasticNetParam=0.0, maxIter=iterations, predictionCol="_pred",
+                            thresholds=list(thresholds))
     return Pipeline(stages=[words, bigrams, merged, tf, idf, lr])
 
 
