@@ -103,6 +103,14 @@ def missing_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.missing_text_audit(raw(spark, data_dir))
 
 
+MISSING_TEXT_AUDIT_SQL = r"""
+SELECT count(*) AS rows, count(*) FILTER (WHERE text IS NULL) AS null_text,
+       count(*) FILTER (WHERE text = '') AS empty_text,
+       count(*) FILTER (WHERE text <> '' AND regexp_full_match(text, '[\t-\r\x{1C}-\x{1F}\x{85}\pZ]+')) AS blank_text
+FROM raw_reviews
+"""
+
+
 def project_review_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six analysis columns the notebooks work on."""
     return R.project_columns(raw(spark, data_dir))

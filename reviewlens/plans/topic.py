@@ -62,6 +62,21 @@ def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.topic_partition_summary(messages(spark, data_dir))
 
 
+TOPIC_PARTITION_SUMMARY_SQL = """
+WITH m AS (
+  SELECT partition, "offset", timestamp, key, value,
+         max(timestamp) OVER (PARTITION BY partition ORDER BY "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_max
+  FROM review_messages)
+SELECT partition, count(*) AS messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       count(*) FILTER (WHERE timestamp < before_max) AS late_messages,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM m GROUP BY partition
+"""
+
+
 def duplicate_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated deliveries and superseded review versions per topic partition."""
     m = messages(spark, data_dir)

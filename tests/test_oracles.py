@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from reviewlens.plans import archive, models, text
+from reviewlens.plans import archive, models, text, topic
 
 TABLES = ("raw_reviews", "review_messages", "model_scores", "lexicon", "word_forms")
 
@@ -23,6 +23,8 @@ CASES = [
     (models.latest_model_scores, models.LATEST_MODEL_SCORES_SQL),
     (models.sentiment_distribution, models.SENTIMENT_DISTRIBUTION_SQL),
     (models.model_agreement, models.MODEL_AGREEMENT_SQL),
+    (archive.missing_text_audit, archive.MISSING_TEXT_AUDIT_SQL),
+    (topic.topic_partition_summary, topic.TOPIC_PARTITION_SUMMARY_SQL),
 ]
 
 
