@@ -1,14 +1,15 @@
 """Removal of passages that an earlier document already holds, by longest-previous-factor arrays.
 
 A passage counts from ``depth`` bytes on. Sorting all suffixes of a corpus at once is out of reach, so suffixes are
-brought together only where a match is possible. Every run of ``depth`` bytes is known by its anchor, the smallest
-hash of the shorter runs in it; equal runs have equal anchors.
+brought together only where a match is possible. Every run of ``depth`` bytes has an anchor, the smallest hash of the
+shorter runs in it; equal runs have equal anchors.
 
 1. Count in how many documents each anchor occurs, and mark the repeated ones in a filter of fixed size. Another
    anchor that falls on a marked bit is compared in vain, nothing else.
-2. Each task sorts the suffixes under marked anchors of its own documents and removes later copies. What is left goes
-   out with its text to the task that owns the anchor, which sorts again. Suffixes of very common anchors travel by
-   their own hash instead, so a passage in a third of all documents does not gather in one task.
+2. Each task orders the suffixes with marked anchors and removes later copies among its own documents. What is left
+   goes out with its text to the bucket of its anchor, where suffixes are ordered again. Suffixes of
+   very common anchors travel by their own hash instead, so a passage that a third of all documents hold does not
+   gather in one task.
 3. The removed stretches return to their documents.
 """
 
@@ -23,129 +24,136 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlens.llm.textblocks import ranges, rolling_hash, sliding_minimum, text_blocks
+from reviewlens.llm.textblocks import mix, ranges, rolling_hash, sliding_minimum, text_blocks
+from reviewlens.runtime import fresh_path
 
 MARKED_BITS = 27
 COMMON_BITS = 20
-SORT_BYTES = 4 << 20
-PIECES = "route long, doc_id long, text_hash long, start long, size long, piece binary"
+TOUCHED_SLOTS = 1 << 20
+BLOCK_BYTES = 1 << 20
+KEPT_HASH_BYTES = 5
+PIECES = "bucket int, doc_ids binary, tags binary, starts binary, sizes binary, texts binary"
 
 
 def later_copies(data: np.ndarray, starts: np.ndarray, documents: np.ndarray, depth: int,
-                 hashes: np.ndarray | None = None) -> np.ndarray:
+                 hashes: np.ndarray) -> np.ndarray:
     """Tell which suffixes of ``data`` share their first ``depth`` bytes with a suffix of a smaller document.
 
-    ``starts`` are the suffixes to compare and ``documents`` their document numbers. The suffixes are put in order,
-    equal prefixes by document. The previous smaller position of a suffix is then the head of its run of equal
-    prefixes, and no next smaller one lies within the run: the longest previous factor reaches ``depth`` exactly
-    where the head of the run is of a smaller document.
+    ``starts`` are the suffixes, ``documents`` their document numbers and ``hashes`` those of their first ``depth``
+    bytes. Suffixes are ordered by that prefix, equal ones by document; how different prefixes are ordered does not
+    matter for matches of full depth, so their hashes decide. The previous smaller position of a suffix is then the
+    head of its run of equal prefixes and no next smaller one lies within the run: the longest previous factor
+    reaches ``depth`` exactly where the head belongs to a smaller document.
     """
     copied = np.zeros(len(starts), bool)
-    if len(starts) < 2:
-        return copied
-    hashes = rolling_hash(data, depth)[starts] if hashes is None else hashes
     order = np.argsort(hashes)
-    alike = np.append(hashes[order[1:]] == hashes[order[:-1]], False)
+    alike = np.append(hashes[order[1:]] == hashes[order[:-1]], False)[:len(order)]
     alike[1:] |= alike[:-1].copy()
-    some = order[alike]  # only a suffix that has an equal hash beside it can have a copy
-    if not len(some):
+    order = order[alike]  # only a suffix with an equal one beside it can have a copy
+    if not len(order):
         return copied
-    words = np.zeros(len(data) - 7, np.uint64)
-    for i in range(8):
-        words = (words << np.uint64(8)) | data[i:len(data) - 7 + i]
-    at = starts[some]
-    keys = [words[at + i] for i in [*range(0, depth - 7, 8), depth - 8]]
-    order = np.lexsort([documents[some], *keys[::-1]])
-    new = np.ones(len(order), bool)
-    new[1:] = np.any([k[order[1:]] != k[order[:-1]] for k in keys], axis=0)
+    new = np.append(True, hashes[order[1:]] != hashes[order[:-1]])
+    heads = np.flatnonzero(new)
     run = np.cumsum(new) - 1
-    sorted_documents = documents[some][order]
-    copied[some[order]] = sorted_documents > sorted_documents[new][run]
+    smallest = np.minimum.reduceat(documents[order], heads)
+    later = documents[order] > smallest[run]
+    # Compare the bytes with those of the run's first document, eight at a time.
+    least = np.flatnonzero(documents[order] == smallest[run])
+    first = order[least[np.append(True, run[least[1:]] != run[least[:-1]])]]
+    order, run = order[later], run[later]
+    words = np.lib.stride_tricks.sliding_window_view(data, 8)
+    same = np.ones(len(order), bool)
+    for i in [*range(0, depth - 7, 8), depth - 8]:
+        ours, theirs = words[starts[order] + i], words[starts[first[run]] + i]
+        same &= (ours.view(np.uint64) == theirs.view(np.uint64)).ravel()
+    copied[order[same]] = True
     return copied
 
 
 class Anchors:
-    """Anchors of the ``depth``-byte runs of a block of texts; neighbouring runs with one anchor form a stretch."""
+    """The stretches of neighbouring ``depth``-byte runs with one anchor in a block of texts; none crosses texts."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, depth: int):
-        grams = rolling_hash(data, depth * 2 // 5)
-        anchors = sliding_minimum(grams, depth - depth * 2 // 5 + 1) if len(data) >= depth else grams[:0]
-        counts = np.maximum(np.diff(offsets) - depth + 1, 0)
-        places = ranges(offsets[:-1], counts)
-        text = np.repeat(np.arange(len(counts)), counts)
-        anchors = anchors[places]
-        new = np.ones(len(places), bool)
-        new[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
-        heads = np.flatnonzero(new)
-        self.anchor, self.text, self.start = anchors[heads], text[heads], places[heads]
-        self.size = np.diff(np.append(heads, len(places)))
+        grams = depth * 2 // 5
+        values = sliding_minimum(rolling_hash(data, grams), depth - grams + 1)
+        changes = np.flatnonzero(values[1:] != values[:-1]) + 1
+        cuts = np.unique(np.concatenate([changes, offsets, np.maximum(offsets[1:] - depth + 1, offsets[:-1])]))
+        start, size = cuts[:-1], np.diff(cuts)
+        text = np.searchsorted(offsets, start, "right") - 1
+        whole = start + depth <= offsets[text + 1]
+        self.text, self.start, self.size = text[whole], start[whole], size[whole]
+        self.anchor = mix(values[self.start])  # smallest values are not evenly spread by themselves
 
 
 def _slots(anchors: np.ndarray, bits: int) -> np.ndarray:
     return (anchors >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def _by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each bucket of a sorted array with the slice it fills."""
+    heads = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1])) if len(buckets) else buckets
+    for i, j in zip(heads, [*heads[1:], len(buckets)]):
+        yield int(buckets[i]), slice(i, j)
+
+
 def _count_anchors(depth: int, bucket_bits: int):
     """Arrow function: for each block of texts and bucket of anchors, the anchors and their numbers of documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in text_blocks(batch.column(0)):
+            for _, data, offsets in text_blocks(batch.column(0), BLOCK_BYTES):
                 a = Anchors(data, offsets, depth)
-                order = np.lexsort((a.text, a.anchor))
+                order = np.argsort(a.anchor, kind="stable")
                 anchor, text = a.anchor[order], a.text[order]
-                first = np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)]
-                once = first | np.append(True, text[1:] != text[:-1])[:len(anchor)]
+                first = np.append(True, anchor[1:] != anchor[:-1])
                 heads = np.flatnonzero(first)
-                if not len(heads):
-                    continue
-                count = np.add.reduceat(once, heads, dtype=np.uint32)
+                count = np.add.reduceat(first | np.append(True, text[1:] != text[:-1]), heads, dtype=np.uint32)
                 anchor = anchor[heads]
-                buckets, cuts = np.unique(_slots(anchor, bucket_bits), return_index=True)
-                ends = np.append(cuts[1:], len(anchor))
-                yield pa.record_batch([
-                    pa.array(buckets.astype(np.int32)),
-                    pa.array([anchor[i:j].tobytes() for i, j in zip(cuts, ends)], pa.binary()),
-                    pa.array([count[i:j].tobytes() for i, j in zip(cuts, ends)], pa.binary()),
-                ], ["bucket", "anchors", "counts"])
+                # The leading bytes are enough: an unlikely mix-up marks one anchor too many.
+                kept = anchor.byteswap().view(np.uint8).reshape(-1, 8)[:, :KEPT_HASH_BYTES]
+                rows = [(b, kept[at].tobytes(), count[at].tobytes()) for b, at in _by_bucket(_slots(anchor, bucket_bits))]
+                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
+                                      ["bucket", "anchors", "counts"])
 
     return run
 
 
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes]]]:
+    """Join the binary columns of all rows of a bucket; rows come sorted by their first column, the bucket."""
+    bucket, held = None, []
+    for batch in batches:
+        for key, *row in zip(*(c.to_pylist() for c in batch.columns)):
+            if key != bucket and held:
+                yield bucket, [b"".join(x) for x in zip(*held)]
+                held = []
+            bucket = key
+            held.append(row)
+    if held:
+        yield bucket, [b"".join(x) for x in zip(*held)]
+
+
 def _mark_repeated(bucket_bits: int, common: int):
     """Arrow function over rows sorted by bucket: the filter slots of repeated and of very common anchors."""
-    def solve(bucket: int, anchors: list[bytes], counts: list[bytes]) -> pa.RecordBatch:
-        anchor = np.frombuffer(b"".join(anchors), np.uint64)
-        order = np.argsort(anchor)
-        anchor, count = anchor[order], np.frombuffer(b"".join(counts), np.uint32)[order]
-        heads = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
-        total = np.add.reduceat(count, heads, dtype=np.int64)
-        size = 1 << (MARKED_BITS - bucket_bits)
-        marked = np.zeros(size, bool)
-        marked[_slots(anchor[heads[total > 1]], MARKED_BITS) - bucket * size] = True
-        return pa.record_batch([pa.array([bucket], pa.int32()), pa.array([np.packbits(marked).tobytes()], pa.binary()),
-                                pa.array([np.unique(_slots(anchor[heads[total > common]], COMMON_BITS)).tolist()],
-                                         pa.list_(pa.int32()))], ["bucket", "marked", "common"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, anchors, counts = -1, [], []
-        for batch in batches:
-            for b, a, c in zip(*(x.to_pylist() for x in batch.columns)):
-                if b != bucket and anchors:
-                    yield solve(bucket, anchors, counts)
-                    anchors, counts = [], []
-                bucket = b
-                anchors.append(a)
-                counts.append(c)
-        if anchors:
-            yield solve(bucket, anchors, counts)
+        size = 1 << (MARKED_BITS - bucket_bits)
+        for bucket, (anchors, counts) in _grouped(batches):
+            whole = np.zeros((len(anchors) // KEPT_HASH_BYTES, 8), np.uint8)
+            whole[:, :KEPT_HASH_BYTES] = np.frombuffer(anchors, np.uint8).reshape(-1, KEPT_HASH_BYTES)
+            anchor = whole.view(np.uint64).ravel().byteswap()
+            order = np.argsort(anchor)
+            anchor = anchor[order]
+            heads = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+            total = np.add.reduceat(np.frombuffer(counts, np.uint32)[order], heads, dtype=np.int64)
+            marked = np.zeros(size, bool)
+            marked[_slots(anchor[heads[total > 1]], MARKED_BITS) - bucket * size] = True
+            very = np.unique(_slots(anchor[heads[total > common]], COMMON_BITS)).tolist()
+            yield pa.record_batch([pa.array([bucket], pa.int32()), pa.array([np.packbits(marked).tobytes()]),
+                                   pa.array([very], pa.list_(pa.int32()))], ["bucket", "marked", "common"])
 
     return run
 
 
-def repeated_anchors(texts: DataFrame, depth: int, common: int) -> tuple[np.ndarray, np.ndarray]:
+def repeated_anchors(texts: DataFrame, depth: int, bucket_bits: int, common: int) -> tuple[np.ndarray, np.ndarray]:
     """Fixed-size filters over all anchors: those of two documents or more, and those of over ``common`` documents."""
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket_bits = min(16, max(9, (2 * partitions).bit_length()))
     found = (texts.select("text").mapInArrow(_count_anchors(depth, bucket_bits),
                                              "bucket int, anchors binary, counts binary")
              .repartition("bucket").sortWithinPartitions("bucket")
@@ -158,19 +166,6 @@ def repeated_anchors(texts: DataFrame, depth: int, common: int) -> tuple[np.ndar
     return marked.reshape(-1), very
 
 
-def _pieces_batch(route, doc_id, text_hash, start, size, data=None, source=None, depth=0) -> pa.RecordBatch:
-    """Rows of PIECES; with ``data``, each carries the bytes from ``source`` on that its ``size`` runs span."""
-    if data is None:
-        piece = pa.nulls(len(start), pa.binary())
-    else:
-        spans = size + depth - 1
-        offsets = np.append(0, np.cumsum(spans)).astype(np.int32)
-        piece = pa.Array.from_buffers(pa.binary(), len(start), [
-            None, pa.py_buffer(offsets), pa.py_buffer(data[ranges(source, spans)])])
-    columns = [np.ascontiguousarray(x).view(np.int64) for x in (route, doc_id, text_hash, start, size)]
-    return pa.record_batch([*map(pa.array, columns), piece], [c.split()[0] for c in PIECES.split(", ")])
-
-
 def _stretches(flags: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First index and length of the runs of true ``flags``; a run also ends before each true break."""
     head = flags.copy()
@@ -179,70 +174,82 @@ def _stretches(flags: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.nd
     return heads, np.add.reduceat(flags, heads, dtype=np.int64) if len(heads) else heads
 
 
-def _compare_within_task(marked, very, depth: int):
-    """Arrow function: remove copies within each block of texts and send out what others may hold."""
+def _compare_within_task(marked, very, depth: int, bucket_bits: int):
+    """Arrow function: remove copies within each block of texts and send out what others may hold.
+
+    Rows without texts carry stretches that are already known to go.
+    """
+    types = [pa.int32(), *[pa.binary()] * 5]
+    names = [c.split()[0] for c in PIECES.split(", ")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, text_hashes = (batch.column(i).to_numpy() for i in (1, 2))
-            for row, data, offsets in text_blocks(batch.column(0)):
+            ids, tags = (batch.column(i).to_numpy() for i in (1, 2))
+            for row, data, offsets in text_blocks(batch.column(0), BLOCK_BYTES):
                 a = Anchors(data, offsets, depth)
                 slot = _slots(a.anchor, MARKED_BITS)
                 hit = (marked.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
                 if not hit.any():
                     continue
-                anchor, text, size = a.anchor[hit], a.text[hit], a.size[hit]
-                start = ranges(a.start[hit], size)
-                anchor, text = np.repeat(anchor, size), np.repeat(text, size)
+                size = a.size[hit]
+                text, anchor, start = np.repeat(a.text[hit], size), np.repeat(a.anchor[hit], size), ranges(a.start[hit], size)
                 hashes = rolling_hash(data, depth)[start]
-                doc_id, text_hash, within = ids[row + text], text_hashes[row + text], start - offsets[text]
+                doc_id, tag, within = ids[row + text], tags[row + text], start - offsets[text]
                 gone = later_copies(data, start, doc_id, depth, hashes)
                 apart = np.ones(len(start), bool)
                 apart[1:] = (start[1:] != start[:-1] + 1) | (text[1:] != text[:-1])
                 heads, sizes = _stretches(gone, apart)
-                yield _pieces_batch(text_hash[heads] ^ within[heads], doc_id[heads], text_hash[heads], within[heads], sizes)
+                rows = [(int(hashes[0] >> np.uint64(64 - bucket_bits)), *(x.tobytes() for x in (
+                    doc_id[heads], tag[heads], within[heads], sizes.astype(np.int32))), b"")] if len(heads) else []
                 common = very.value[_slots(anchor, COMMON_BITS)]
-                apart[1:] |= (anchor[1:] != anchor[:-1]) | common[1:] | common[:-1]
+                apart[1:] |= (anchor[1:] != anchor[:-1]) | common[1:]
                 heads, sizes = _stretches(~gone, apart)
-                route = np.where(common[heads], hashes[heads], anchor[heads])
-                yield _pieces_batch(route, doc_id[heads], text_hash[heads], within[heads], sizes, data, start[heads], depth)
+                bucket = _slots(np.where(common[heads], hashes[heads], anchor[heads]), bucket_bits)
+                order = np.argsort(bucket, kind="stable")
+                heads, sizes = heads[order], sizes[order]
+                spans = sizes + depth - 1
+                texts, ends = data[ranges(start[heads], spans)], np.append(0, np.cumsum(spans))
+                columns = doc_id[heads], tag[heads], within[heads], sizes.astype(np.int32)
+                rows += [(b, *(x[at].tobytes() for x in columns), texts[ends[at.start]:ends[at.stop]].tobytes())
+                         for b, at in _by_bucket(bucket[order])]
+                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
 
     return run
 
 
 def _compare_between_tasks(depth: int):
-    """Arrow function over rows sorted by route: the stretches that an earlier document holds."""
-    def solve(table: pa.Table) -> pa.RecordBatch:
-        doc_id, text_hash, first, size = (table.column(i).to_numpy() for i in range(1, 5))
-        pieces = table.column(5).combine_chunks()
-        pieces = pieces.chunk(0) if isinstance(pieces, pa.ChunkedArray) else pieces
-        data = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8)
-        spans = size + depth - 1
-        start = ranges(np.cumsum(spans) - spans, size)
-        row = np.repeat(np.arange(len(size)), size)
-        gone = later_copies(data, start, doc_id[row], depth)
-        heads, sizes = _stretches(gone, np.append(True, row[1:] != row[:-1]))
-        within = ranges(first, size)[heads]
-        row = row[heads]
-        return _pieces_batch(text_hash[row], doc_id[row], text_hash[row], within, sizes)
+    """Arrow function over rows sorted by bucket: the stretches that an earlier document holds.
+
+    A stretch is one number, its first place times 2 ** 31 plus its number of runs.
+    """
+    def result(doc_id: np.ndarray, tag: np.ndarray, within: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(doc_id), pa.array(tag), pa.array((within << 31) + sizes)], ["doc_id", "tag", "gone"])
+
+    def parse(row: list[bytes]) -> list[np.ndarray]:
+        return [np.frombuffer(x, t) for x, t in zip(row, (np.int64, np.int32, np.int64, np.int32, np.uint8))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_bytes = [], 0
-        for batch in batches:
-            local = pa.compute.is_null(batch.column(5))
-            yield batch.filter(local)
-            batch = batch.filter(pa.compute.invert(local))
-            for at in range(0, len(batch), 20_000):
-                part = batch.slice(at, 20_000)
-                held.append(part)
-                held_bytes += part.column(5).get_total_buffer_size() * len(part) // len(batch)
-                route = part.column(0).to_numpy()
-                if held_bytes > SORT_BYTES and route[0] != route[-1]:
-                    cut = int(np.flatnonzero(route != route[-1])[-1]) + 1
-                    held[-1] = part.slice(0, cut)
-                    yield solve(pa.Table.from_batches(held))
-                    held, held_bytes = [part.slice(cut)], 0
-        if held:
-            yield solve(pa.Table.from_batches(held))
+        def pieces_only(settled: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                known = pa.compute.equal(pa.compute.binary_length(batch["texts"]), 0)
+                for row in batch.filter(known).to_pylist():
+                    settled.append(result(*parse([*row.values()][1:])[:4]))
+                yield batch.filter(pa.compute.invert(known))
+
+        settled: list[pa.RecordBatch] = []
+        for _, row in _grouped(pieces_only(settled)):
+            doc_id, tag, first, size, data = parse(row)
+            size = size.astype(np.int64)
+            spans = size + depth - 1
+            start = ranges(np.cumsum(spans) - spans, size)
+            piece = np.repeat(np.arange(len(size)), size)
+            gone = later_copies(data, start, doc_id[piece], depth, rolling_hash(data, depth)[start])
+            heads, sizes = _stretches(gone, np.append(True, piece[1:] != piece[:-1]))
+            within = first[piece[heads]] + start[heads] - (np.cumsum(spans) - spans)[piece[heads]]
+            yield result(doc_id[piece[heads]], tag[piece[heads]], within, sizes)
+            yield from settled
+            settled.clear()
+        yield from settled
 
     return run
 
@@ -257,7 +264,9 @@ def _cut(schema: T.StructType, text: str, depth: int):
             for value, gone in zip(batch.column(text), batch.column("_gone")):
                 body, gone = (value.as_py() or "").encode(), sorted(gone.as_py() or [])
                 kept, at, spans = [], 0, 0
-                for start, end in gone:
+                for stretch in gone:
+                    start = stretch >> 31
+                    end = start + (stretch & 0x7FFFFFFF) + depth - 1
                     if start > at or not spans:
                         kept.append(body[at:start])
                         spans += 1
@@ -290,19 +299,29 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", depth: int = 5
     spark = docs.sparkSession
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
     docs = docs.drop(*[c for c in docs.columns if c.lower() in added or c.startswith("_")])
+    tag = F.xxhash64(text).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")  # tells apart texts that share a doc_id
     texts = docs.filter(f"doc_id is not null and octet_length(`{text}`) >= {depth}").select(
-        F.col(text).alias("text"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"))
-    marked, very = map(spark.sparkContext.broadcast, repeated_anchors(texts, depth, common))
-    found = (texts.mapInArrow(_compare_within_task(marked, very, depth), PIECES)
-             .repartition("route").sortWithinPartitions("route")
-             .mapInArrow(_compare_between_tasks(depth), PIECES)
-             .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-             .agg(F.collect_list(F.array("start", F.col("start") + F.col("size") + (depth - 1))).alias("_gone")))
-    joined = docs.withColumn("_text_hash", F.xxhash64(text)).join(
-        found, (F.col("doc_id") == F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
+        F.col(text).alias("text"), F.col("doc_id").cast("long").alias("doc_id"), tag.alias("tag"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket_bits = min(18, max(8, (2 * partitions).bit_length()))  # a bucket is what one step holds in memory
+    marked, very = map(spark.sparkContext.broadcast, repeated_anchors(texts, depth, bucket_bits, common))
+    found = (texts.mapInArrow(_compare_within_task(marked, very, depth, bucket_bits), PIECES)
+             .repartition("bucket").sortWithinPartitions("bucket")
+             .mapInArrow(_compare_between_tasks(depth), "doc_id long, tag int, gone long")
+             .groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_of")).agg(F.collect_list("gone").alias("_gone")))
+    path = fresh_path(spark, "repeated_passages")
+    found.write.parquet(path)
+    found = spark.read.parquet(path)
+    # Texts that lose nothing need not be moved. At most TOUCHED_SLOTS numbers tell which may lose something.
+    touched = F.broadcast(found.select(F.pmod(F.xxhash64("_id"), F.lit(TOUCHED_SLOTS)).alias("_slot")).distinct())
+    docs_by_slot = docs.withColumn("_slot", F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(TOUCHED_SLOTS)))
+    cut = docs_by_slot.join(touched, "_slot", "left_semi").withColumn("_tag", tag).join(
+        found, (F.col("doc_id") == F.col("_id")) & (F.col("_tag") == F.col("_of")), "left")
+    whole = docs_by_slot.join(touched, "_slot", "left_anti").withColumn("_gone", F.lit(None).cast("array<long>"))
+    joined = cut.select(*docs.columns, "_gone").unionByName(whole.select(*docs.columns, "_gone"))
     schema = T.StructType([*docs.schema.fields, *(T.StructField(n, T.LongType()) for n in added[:3]),
                            T.StructField(added[3], T.StringType())])
-    return joined.select(*docs.columns, "_gone").mapInArrow(_cut(schema, text, depth), schema)
+    return joined.mapInArrow(_cut(schema, text, depth), schema)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
