@@ -20,19 +20,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlens.llm.textblocks import mix, ranges, rolling_hash, sliding_minimum, text_blocks
+from reviewlens.llm.textblocks import BLOCK_BYTES, mix, ranges, rolling_hash, sliding_minimum, text_blocks
 from reviewlens.runtime import fresh_path
 
 MARKED_BITS = 27
 COMMON_BITS = 20
 TOUCHED_SLOTS = 1 << 20
-BLOCK_BYTES = 1 << 20
+PART_BITS = 6  # a bucket is compared in up to 64 parts
+PARTS = 1 << PART_BITS
 KEPT_HASH_BYTES = 5
-PIECES = "bucket int, doc_ids binary, tags binary, starts binary, sizes binary, texts binary"
+PIECES = "bucket int, doc_ids binary, tags binary, starts binary, sizes binary, parts binary, texts binary"
 
 
 def later_copies(data: np.ndarray, starts: np.ndarray, documents: np.ndarray, depth: int,
@@ -100,7 +102,7 @@ def _count_anchors(depth: int, bucket_bits: int):
     """Arrow function: for each block of texts and bucket of anchors, the anchors and their numbers of documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in text_blocks(batch.column(0), BLOCK_BYTES):
+            for _, data, offsets in text_blocks(batch.column(0)):
                 a = Anchors(data, offsets, depth)
                 order = np.argsort(a.anchor, kind="stable")
                 anchor, text = a.anchor[order], a.text[order]
@@ -160,7 +162,7 @@ def repeated_anchors(texts: DataFrame, depth: int, bucket_bits: int, common: int
              .mapInArrow(_mark_repeated(bucket_bits, common), "bucket int, marked binary, common array<int>"))
     marked = np.zeros((1 << bucket_bits, 1 << (MARKED_BITS - bucket_bits - 3)), np.uint8)
     very = np.zeros(1 << COMMON_BITS, bool)
-    for row in found.toLocalIterator():
+    for row in found.collect():
         marked[row.bucket] = np.frombuffer(row.marked, np.uint8)
         very[row.common] = True
     return marked.reshape(-1), very
@@ -179,13 +181,13 @@ def _compare_within_task(marked, very, depth: int, bucket_bits: int):
 
     Rows without texts carry stretches that are already known to go.
     """
-    types = [pa.int32(), *[pa.binary()] * 5]
+    types = [pa.int32(), *[pa.binary()] * 6]
     names = [c.split()[0] for c in PIECES.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, tags = (batch.column(i).to_numpy() for i in (1, 2))
-            for row, data, offsets in text_blocks(batch.column(0), BLOCK_BYTES):
+            for row, data, offsets in text_blocks(batch.column(0)):
                 a = Anchors(data, offsets, depth)
                 slot = _slots(a.anchor, MARKED_BITS)
                 hit = (marked.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
@@ -200,18 +202,18 @@ def _compare_within_task(marked, very, depth: int, bucket_bits: int):
                 apart[1:] = (start[1:] != start[:-1] + 1) | (text[1:] != text[:-1])
                 heads, sizes = _stretches(gone, apart)
                 rows = [(int(hashes[0] >> np.uint64(64 - bucket_bits)), *(x.tobytes() for x in (
-                    doc_id[heads], tag[heads], within[heads], sizes.astype(np.int32))), b"")] if len(heads) else []
+                    doc_id[heads], tag[heads], within[heads], sizes.astype(np.int32))), b"", b"")] if len(heads) else []
                 common = very.value[_slots(anchor, COMMON_BITS)]
                 apart[1:] |= (anchor[1:] != anchor[:-1]) | common[1:]
                 heads, sizes = _stretches(~gone, apart)
-                bucket = _slots(np.where(common[heads], hashes[heads], anchor[heads]), bucket_bits)
+                bucket = _slots(np.where(common[heads], hashes[heads], anchor[heads]), bucket_bits + PART_BITS)
                 order = np.argsort(bucket, kind="stable")
-                heads, sizes = heads[order], sizes[order]
+                heads, sizes, bucket = heads[order], sizes[order], bucket[order]
                 spans = sizes + depth - 1
                 texts, ends = data[ranges(start[heads], spans)], np.append(0, np.cumsum(spans))
-                columns = doc_id[heads], tag[heads], within[heads], sizes.astype(np.int32)
+                columns = doc_id[heads], tag[heads], within[heads], sizes.astype(np.int32), bucket.astype(np.uint8) % PARTS
                 rows += [(b, *(x[at].tobytes() for x in columns), texts[ends[at.start]:ends[at.stop]].tobytes())
-                         for b, at in _by_bucket(bucket[order])]
+                         for b, at in _by_bucket(bucket >> PART_BITS)]
                 yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
 
     return run
@@ -226,27 +228,35 @@ def _compare_between_tasks(depth: int):
         return pa.record_batch([pa.array(doc_id), pa.array(tag), pa.array((within << 31) + sizes)], ["doc_id", "tag", "gone"])
 
     def parse(row: list[bytes]) -> list[np.ndarray]:
-        return [np.frombuffer(x, t) for x, t in zip(row, (np.int64, np.int32, np.int64, np.int32, np.uint8))]
+        return [np.frombuffer(x, t) for x, t in zip(row, (np.int64, np.int32, np.int64, np.int32, np.uint8, np.uint8))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pieces_only(settled: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                known = pa.compute.equal(pa.compute.binary_length(batch["texts"]), 0)
+                known = pc.equal(pc.binary_length(batch["texts"]), 0)
                 for row in batch.filter(known).to_pylist():
                     settled.append(result(*parse([*row.values()][1:])[:4]))
-                yield batch.filter(pa.compute.invert(known))
+                yield batch.filter(pc.invert(known))
 
         settled: list[pa.RecordBatch] = []
         for _, row in _grouped(pieces_only(settled)):
-            doc_id, tag, first, size, data = parse(row)
+            doc_id, tag, first, size, part, texts = parse(row)
             size = size.astype(np.int64)
             spans = size + depth - 1
-            start = ranges(np.cumsum(spans) - spans, size)
-            piece = np.repeat(np.arange(len(size)), size)
-            gone = later_copies(data, start, doc_id[piece], depth, rolling_hash(data, depth)[start])
-            heads, sizes = _stretches(gone, np.append(True, piece[1:] != piece[:-1]))
-            within = first[piece[heads]] + start[heads] - (np.cumsum(spans) - spans)[piece[heads]]
-            yield result(doc_id[piece[heads]], tag[piece[heads]], within, sizes)
+            at = np.cumsum(spans) - spans
+            shift = max(0, PART_BITS - (len(texts) // BLOCK_BYTES).bit_length())
+            for number in range(PARTS >> shift):
+                own = np.flatnonzero(part >> shift == number)
+                if len(own) < 2:
+                    continue
+                data = texts[ranges(at[own], spans[own])]
+                begin = np.cumsum(spans[own]) - spans[own]
+                start = ranges(begin, size[own])
+                piece = np.repeat(np.arange(len(own)), size[own])
+                gone = later_copies(data, start, doc_id[own][piece], depth, rolling_hash(data, depth)[start])
+                heads, sizes = _stretches(gone, np.append(True, piece[1:] != piece[:-1]))
+                within, source = start[heads] - begin[piece[heads]], own[piece[heads]]
+                yield result(doc_id[source], tag[source], first[source] + within, sizes)
             yield from settled
             settled.clear()
         yield from settled
@@ -303,7 +313,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", depth: int = 5
     texts = docs.filter(f"doc_id is not null and octet_length(`{text}`) >= {depth}").select(
         F.col(text).alias("text"), F.col("doc_id").cast("long").alias("doc_id"), tag.alias("tag"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket_bits = min(18, max(8, (2 * partitions).bit_length()))  # a bucket is what one step holds in memory
+    bucket_bits = min(18, max(8, (partitions // 2).bit_length()))  # a task holds one bucket at a time
     marked, very = map(spark.sparkContext.broadcast, repeated_anchors(texts, depth, bucket_bits, common))
     found = (texts.mapInArrow(_compare_within_task(marked, very, depth, bucket_bits), PIECES)
              .repartition("bucket").sortWithinPartitions("bucket")

@@ -9,9 +9,11 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xBF58476D1CE4E5B9)
+#: Small blocks keep the arrays made from them within memory that the process already holds.
+BLOCK_BYTES = 256 << 10
 
 
-def text_blocks(column: pa.Array, max_bytes: int = 2 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into blocks of whole texts of about ``max_bytes``.
 
     Yields the first row, the UTF-8 bytes of the block and the offsets of its texts within them. A text longer than
