@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -159,7 +160,7 @@ def link_similar_vectors(vectors: DataFrame, vector: str = "embedding", threshol
     if not len(sample):
         return alone
     size = len(sample[0])
-    sample = sample.filter(pa.compute.equal(pa.compute.list_value_length(sample), size))
+    sample = sample.filter(pc.equal(pc.list_value_length(sample), size))
     keyed = rows.withColumn("key", F.when(F.size("vector") == size, F.xxhash64("vector")))
     keyed.filter("key is not null").groupBy("key").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("weight"), F.first("vector").alias("vector")

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -127,7 +128,7 @@ def train_toxicity_model(labelled: DataFrame, max_features: int = 20_000, min_do
     chosen = labelled.mapInArrow(_select_features(spark.sparkContext.broadcast(wanted)),
                                  "label int, slots array<int>").toArrow()
     slots = chosen["slots"].combine_chunks()
-    ends = np.append(0, np.cumsum(pa.compute.list_value_length(slots).to_numpy()))
+    ends = np.append(0, np.cumsum(pc.list_value_length(slots).to_numpy()))
     flat = slots.flatten().to_numpy()
     features = [flat[i:j] for i, j in zip(ends, ends[1:])]
     weights, bias = _fit_logistic(features, chosen["label"].to_numpy(), ratio, strength)
