@@ -53,8 +53,9 @@ def with_text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
             .withColumn("_lines", lines)
             .withColumns({
                 "n_words": F.size("_words").cast("long"),
-                "word_chars": F.length(F.translate(body, SPACE_CHARS, "")).cast("long"),
-                "n_symbols": (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long"),
+                "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+                "n_symbols": F.when(body.rlike(f"[{SYMBOLS}]"), F.length(body) - F.length(F.translate(body, SYMBOLS, "")))
+                .otherwise(0).cast("long"),
                 "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
                 "n_repeat_words": count_repeated_words(F.col("_words")),
             }).drop("_words", "_lines"))
@@ -103,11 +104,12 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
              "n_removed_lines", "n_removed_words", "kept"]
     docs = docs.drop(*[c for c in docs.columns if c.lower() in added or c.startswith("_")])
-    lines = document_lines(docs, text, host)
+    root = fresh_path(spark, "quality")
+    document_lines(docs, text, host).write.parquet(f"{root}/lines")
+    lines = spark.read.parquet(f"{root}/lines")
     # Written out so that Spark knows the size: a small table is broadcast, a large one joined by a shuffle.
-    path = fresh_path(spark, "frequent_lines")
-    frequent_lines(lines, docs, host, min_documents, max_share).write.parquet(path)
-    removed = (lines.join(spark.read.parquet(path), ["host", "line"])
+    frequent_lines(lines, docs, host, min_documents, max_share).write.parquet(f"{root}/frequent")
+    removed = (lines.join(spark.read.parquet(f"{root}/frequent"), ["host", "line"])
                .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
                .agg(F.collect_set(F.struct("pos", "words")).alias("_removed")))
     judged = (with_text_statistics(docs, text).withColumn("_text_hash", F.xxhash64(text))
