@@ -116,6 +116,8 @@ def _search(templates: list[tuple[str, str]], min_containment: float):
                 first, end = max(low, at - size, last), min(high, at + 2 * size + SHINGLE_WORDS)
                 region = word_shingles(data[words.start[first]:words.end[end - 1]].tobytes()) if end > first else []
                 hits = [i for i, s in enumerate(region) if s in wanted]
+                spans = [[i for i in hits if first_hit <= i < first_hit + size + size // 4 + 1] for first_hit in hits]
+                hits = max(spans, key=lambda span: len({region[i] for i in span}), default=[])  # the first of the fullest
                 share = len({region[i] for i in hits}) / len(wanted)
                 if share >= min_containment:
                     last = first + hits[-1] + SHINGLE_WORDS
