@@ -2,8 +2,8 @@
 
 A payload is usable when it is valid UTF-8 and is exactly one JSON object in strict JSON: no ``NaN``, no
 trailing text, no second object. Spark's parser stops after the first complete value, so the text is parsed
-inside a two-element array whose second element is a fixed end marker; trailing text then either breaks
-the parse or displaces the marker, and either way the payload is rejected.
+inside a two-element array whose second element is the payload's own digest; trailing text then either breaks
+the parse or displaces the digest, and either way the payload is rejected.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import patterns as P
 
-_END_MARK = "reviewlens:end-of-payload"
-
 # The nine review fields and their decoded Spark types.
 REVIEW_FIELDS: tuple[tuple[str, str], ...] = (
     ("review_id", "string"),
@@ -37,16 +35,15 @@ def utf8_text(value: Column) -> Column:
 
 
 def wrap_payload(text: Column) -> Column:
-    """The text parsed inside ``[text, end marker]``; feed it to :func:`object_of_wrapped`."""
-    return F.when(~F.contains(text, F.lit(_END_MARK)),
-                  F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]'))))
+    """The text parsed inside ``[text, digest of the text]``; feed it to :func:`object_of_wrapped`."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "'), F.md5(text.cast("binary")), F.lit('"]')))
 
 
-def object_of_wrapped(wrapped: Column) -> Column:
-    """The payload object of a wrapped parse, or null unless the text was exactly one JSON object."""
+def object_of_wrapped(wrapped: Column, text: Column) -> Column:
+    """The payload object of a wrapped parse of ``text``, or null unless the text was exactly one JSON object."""
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     ok = (
-        (F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK)
+        (F.try_variant_get(wrapped, "$[1]", "string") == F.md5(text.cast("binary")))
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
         & F.schema_of_variant(first).startswith("OBJECT")
     )
@@ -59,7 +56,7 @@ def json_object(text: Column) -> Column:
     As one nested expression; DataFrame operators stage :func:`wrap_payload` and
     :func:`object_of_wrapped` in separate projections so the text is parsed once per row.
     """
-    return object_of_wrapped(wrap_payload(text))
+    return object_of_wrapped(wrap_payload(text), text)
 
 
 def field_type(obj: Column, name: str) -> Column:
@@ -83,16 +80,6 @@ def typed_field(obj: Column, name: str, dtype: str) -> Column:
     raise ValueError(f"unsupported field type {dtype}")
 
 
-def review_struct(obj: Column) -> Column:
-    """The nine review fields of a parsed object as one struct (all null when ``obj`` is null)."""
-    return F.struct(*[typed_field(obj, name, dtype).alias(name) for name, dtype in REVIEW_FIELDS])
-
-
-def decode_review_value(value: Column) -> Column:
-    """Binary message value to the nine-field review struct."""
-    return review_struct(json_object(utf8_text(value)))
-
-
 def strip_line(line: Column) -> Column:
     """Drop one leading byte-order mark and surrounding white space from a JSON-lines line."""
     return F.regexp_replace(F.regexp_replace(line, r"\A\x{FEFF}", ""), P.EDGE_SPACE, "")

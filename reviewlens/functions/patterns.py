@@ -51,5 +51,18 @@ CODE_POINT = r"(?s)."
 DIGIT_RUN = r"\p{Nd}+"
 STANDALONE_NUMBER = rf"(?<![^{SPACE_CLASS}])\p{{Nd}}+(?![^{SPACE_CLASS}])"
 
-# A sentence ends after a run of terminal marks followed by white space or the end of the text.
-SENTENCE_END = rf"([.!?\x{{3002}}]+)(?=[{SPACE_CLASS}]|\z)"
+# A sentence ends after terminal marks that white space follows, and at every line feed.
+SENTENCE_BREAK = rf"\n|(?<=[.!?\x{{3002}}])(?=[{SPACE_CLASS}])"
+
+# Penn Treebank tokens. A clitic is the part of a contraction that stands as a token of its own.
+OPENING_QUOTE = rf"(?<![^{SPACE_CLASS}(\[{{<])\""
+_CLITIC = r"n't\b|'(?:s|m|d|ll|re|ve)\b"
+# Two words written as one; each half is a token.
+_JOINED = r"\b(?:can(?=not\b)|gon(?=na\b)|wan(?=na\b)|got(?=ta\b)|gim(?=me\b)|lem(?=me\b))"
+_LAST_PERIOD = rf"\.(?=[\])}}>'{SPACE_CLASS}]*\z)"
+_MARK = r"``|''|\.\.\.|--"
+# A word runs until white space, a mark, a clitic or the last period; commas and colons stay inside numbers.
+_WORD_CHAR = rf"(?:(?<=\d)[,:](?=\d)|(?!{_CLITIC}|{_MARK}|{_LAST_PERIOD})[^{SPACE_CLASS}?!;@#$%&()\[\]{{}}<>,:`])"
+TREEBANK = rf"(?i){_MARK}|{_CLITIC}|{_JOINED}|{_WORD_CHAR}+|[^{SPACE_CLASS}]"
+# Words, clitics and runs of punctuation, each apart, wherever a sentence ends.
+TOKEN_CLITIC = rf"(?i){_CLITIC}|{_JOINED}|(?:(?!{_CLITIC})[{WORD_CLASS}'])+|[^{WORD_CLASS}{SPACE_CLASS}]+"

@@ -43,50 +43,14 @@ def tokenize_chars(c: Column | str) -> Column:
     return F.regexp_extract_all(_col(c), F.lit(P.CODE_POINT), 0)
 
 
-# Penn Treebank tokenization as ordered pad-with-spaces rewrites, then a split on white space. The rules
-# follow the published Treebank conventions: opening quotes become ``, closing quotes '', punctuation and
-# brackets are separated, a final period is split off, commas and colons split unless inside a number, and
-# contractions split before the clitic (do n't, they 'll, can not).
-_TREEBANK_RULES: tuple[tuple[str, str], ...] = (
-    (r'^"', "`` "),
-    (r"(``)", " $1 "),
-    (r'([ (\[{<])("|\'{2})', "$1 `` "),
-    (r"([:,])([^\d])", " $1 $2"),
-    (r"([:,])$", " $1 "),
-    (r"\.\.\.", " ... "),
-    (r"[;@#$%&]", " $0 "),
-    (r"([^.])(\.)([\]\)}>\"']*)\s*$", "$1 $2$3 "),
-    (r"[?!]", " $0 "),
-    (r"([^'])' ", "$1 ' "),
-    (r"[\]\[(){}<>]", " $0 "),
-    (r"--", " -- "),
-    (r'"', " '' "),
-    (r"(\S)('')", "$1 $2 "),
-    (r"([^' ])('[sS]|'[mM]|'[dD]|') ", "$1 $2 "),
-    (r"([^' ])('ll|'LL|'re|'RE|'ve|'VE|n't|N'T) ", "$1 $2 "),
-    (r"(?i)\b(can)(not)\b", " $1 $2 "),
-    (r"(?i)\b(d)('ye)\b", " $1 $2 "),
-    (r"(?i)\b(gim)(me)\b", " $1 $2 "),
-    (r"(?i)\b(gon)(na)\b", " $1 $2 "),
-    (r"(?i)\b(got)(ta)\b", " $1 $2 "),
-    (r"(?i)\b(lem)(me)\b", " $1 $2 "),
-    (r"(?i)\b(more)('n)\b", " $1 $2 "),
-    (r"(?i)\b(wan)(na)\s", " $1 $2 "),
-    (r"(?i) ('t)(is)\b", " $1 $2 "),
-    (r"(?i) ('t)(was)\b", " $1 $2 "),
-)
-
-
 def tokenize_treebank(c: Column | str) -> Column:
-    """Penn Treebank tokens: contractions and punctuation split, decimals such as 3.88 kept whole.
+    """Penn Treebank tokens: contractions and punctuation split, decimals such as 3.88 kept whole, and double quotes
+    written as opening (two backquotes) or closing (two apostrophes) ones.
 
-    The rules treat the input as one sentence, so only the last period is split off; run
-    ``split_sentences`` first on long text.
+    Only the last period of the input ends a sentence and is split off; run ``split_sentences`` first on long text.
     """
-    out = F.concat(F.lit(" "), _col(c), F.lit(" "))
-    for pattern, repl in _TREEBANK_RULES:
-        out = F.regexp_replace(out, pattern, repl)
-    return F.filter(F.split(out, rf"[{P.SPACE_CLASS}]+", -1), lambda t: t != "")
+    quoted = F.regexp_replace(F.regexp_replace(_col(c), P.OPENING_QUOTE, "``"), '"', "''")
+    return F.regexp_extract_all(quoted, F.lit(P.TREEBANK), 0)
 
 
 def ngrams(tokens: Column | str, n: int) -> Column:
@@ -126,7 +90,5 @@ def remove_stopwords(tokens: Column | str, words: Sequence[str] = STOP_WORDS, ke
 def split_sentence_array(c: Column | str) -> Column:
     """Sentences of a text, in order: a sentence ends after a run of '.', '!', '?' or '。' followed by
     white space or the end, and at every line feed; pieces are stripped and empty ones dropped."""
-    marker = "\ue000"
-    marked = F.regexp_replace(F.regexp_replace(_col(c), P.SENTENCE_END, "$1" + marker), "\n", marker)
-    pieces = F.transform(F.split(marked, marker, -1), lambda s: strip_text(s))
+    pieces = F.transform(F.split(_col(c), P.SENTENCE_BREAK, -1), lambda s: strip_text(s))
     return F.filter(pieces, lambda s: s != "")

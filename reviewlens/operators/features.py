@@ -10,6 +10,7 @@ from reviewlens.functions import text as X
 from reviewlens.functions import tokens as K
 from reviewlens.functions.stemmer import stem_word
 from reviewlens.operators.dictionary import MAX_INLINE, InlineDictionary, lookup_tokens_joined
+from reviewlens.runtime import fresh_path
 
 
 def lemmatize(df: DataFrame, tokens_col: str, out_col: str, word_forms: DataFrame, row_key: str | None = None,
@@ -109,17 +110,21 @@ def stem_vs_lemma(df: DataFrame, word_forms: DataFrame, text_col: str = "text")
     return stems.filter(F.col("stem") != F.col("lemma")).select("word", "stem", "lemma", F.col("frequency").cast("bigint"))
 
 
-def vocabulary(df: DataFrame, tokens_col: str, row_key: str, min_count: int = 5, max_size: int = 1000) -> DataFrame:
+def vocabulary(df: DataFrame, tokens_col: str, min_count: int = 5, max_size: int = 1000) -> DataFrame:
     """Corpus vocabulary: tokens with at least ``min_count`` occurrences ranked by frequency, cut at
     ``max_size``, with term and document frequencies and the share of occurrences left out of it.
 
-    Term and document frequencies come from one explode and two partial aggregations; the ranking runs on at
-    most ``max_size`` rows after a top-k, and the corpus total is a single scalar from a narrow pass.
+    Occurrences and documents are counted in one aggregation, which every task begins before the shuffle. The ranking
+    runs on at most ``max_size`` rows after a top-k.
     """
-    occ = df.select(row_key, F.explode(tokens_col).alias("token"))
-    per_doc = occ.groupBy("token", row_key).agg(F.count(F.lit(1)).alias("n"))
-    stats = per_doc.groupBy("token").agg(F.sum("n").cast("bigint").alias("tf"), F.count(F.lit(1)).cast("bigint").alias("df"))
-    total = df.agg(F.sum(F.size(tokens_col))).first()[0] or 0
+    counted = F.concat(
+        F.transform(tokens_col, lambda t: F.struct(t.alias("token"), F.lit(1).alias("tf"), F.lit(0).alias("df"))),
+        F.transform(F.array_distinct(tokens_col), lambda t: F.struct(t.alias("token"), F.lit(0).alias("tf"), F.lit(1).alias("df"))))
+    path = fresh_path(df.sparkSession, "vocabulary")
+    df.select(F.inline(counted)).groupBy("token").agg(
+        F.sum("tf").cast("bigint").alias("tf"), F.sum("df").cast("bigint").alias("df")).write.parquet(path)
+    stats = df.sparkSession.read.parquet(path)
+    total = stats.agg(F.sum("tf")).first()[0] or 0
     vocab = stats.filter(F.col("tf") >= min_count).orderBy(F.desc("tf"), F.asc("token")).limit(max_size)
     everything = Window.partitionBy()
     ranked = vocab.select(

@@ -1,18 +1,8 @@
-"""Model scoring on the executors: pluggable sentiment models, user text functions, fill-mask and tagging.
-
-A model is supplied as a *loader*: a picklable zero-argument callable returning a function that maps a list
-of texts to a list of ``(label, score)`` pairs. Each Python worker calls the loader once and keeps the model;
-texts reach it in Arrow batches of ``batch_size``. Null or empty text is never sent and gets the
-``Empty or Invalid`` sentinel; if a batch raises, its texts are retried one by one so only the failing text
-gets ``Error``. A loader that fails fails the job.
-"""
+"""User text functions, fill-mask from corpus statistics, and part-of-speech tags from a word dictionary."""
 
 from __future__ import annotations
 
-import math
-import re
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,115 +12,7 @@ from pyspark.sql.window import Window
 
 from reviewlens.functions import patterns as P
 from reviewlens.functions import tokens as K
-from reviewlens.operators.dictionary import InlineDictionary
-
-EMPTY_OR_INVALID = "Empty or Invalid"
-ERROR = "Error"
-LABEL_SCORE = T.StructType([T.StructField("label", T.StringType()), T.StructField("score", T.DoubleType())])
-
-Model = Callable[[list[str]], list[tuple[str, float]]]
-Loader = Callable[[], Model]
-
-_MODELS: dict[str, Model] = {}
-
-
-def _model(key: str, loader: Loader) -> Model:
-    """The model of ``loader``, loaded once per Python worker and kept for later tasks."""
-    if key not in _MODELS:
-        _MODELS[key] = loader()
-    return _MODELS[key]
-
-
-def _score_batch(model: Model, texts: list[str]) -> list[tuple[str, float | None]]:
-    try:
-        out = list(model(texts))
-        if len(out) != len(texts):
-            raise ValueError("model returned a different number of results")
-        return out
-    except Exception:
-        results = []
-        for t in texts:
-            try:
-                results.append(tuple(model([t])[0]))
-            except Exception:
-                results.append((ERROR, None))
-        return results
-
-
-def model_scorer(loader: Loader, batch_size: int = 64, max_chars: int | None = None):
-    """An iterator pandas UDF returning ``struct<label, score>`` for a text column."""
-    key = uuid.uuid4().hex
-
-    @F.pandas_udf(LABEL_SCORE)
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = _model(key, loader)
-        for texts in batches:
-            labels: list[str | None] = [EMPTY_OR_INVALID] * len(texts)
-            scores: list[float | None] = [None] * len(texts)
-            todo = [(i, t if max_chars is None else t[:max_chars]) for i, t in enumerate(texts)
-                    if isinstance(t, str) and t != ""]
-            for start in range(0, len(todo), batch_size):
-                chunk = todo[start:start + batch_size]
-                for (i, _), (label, s) in zip(chunk, _score_batch(model, [t for _, t in chunk])):
-                    labels[i] = label
-                    scores[i] = None if s is None else float(s)
-            yield pd.DataFrame({"label": labels, "score": scores})
-
-    return score
-
-
-def classify_sentiment(df: DataFrame, text_col: str, loader: Loader, out_col: str = "sentiment",
-                       batch_size: int = 64, max_chars: int | None = None) -> DataFrame:
-    """Add the model's label for the raw text, with the two sentinels."""
-    scored = model_scorer(loader, batch_size, max_chars)(F.col(text_col))
-    return df.withColumn(out_col, scored["label"])
-
-
-def classify_with_confidence(df: DataFrame, text_col: str, loader: Loader, batch_size: int = 64,
-                             max_chars: int | None = None) -> DataFrame:
-    """Add the model's label and its confidence (null for sentinels)."""
-    out = df.withColumn("_m", model_scorer(loader, batch_size, max_chars)(F.col(text_col)))
-    return out.withColumn("label", F.col("_m.label")).withColumn("confidence", F.col("_m.score")).drop("_m")
-
-
-class LexiconPolarityModel:
-    """A small two-class stand-in sentiment model: POSITIVE or NEGATIVE from the sign of a negation-aware
-    lexicon sum over word tokens, with a logistic confidence. It keeps the scoring path exercisable where no
-    pretrained transformer is installed; it is not a transformer and is not presented as one."""
-
-    _TOKEN = re.compile(r"[\w']+|[^\w\s]+")
-
-    def __init__(self, lexicon: dict[str, int]):
-        self.lexicon = lexicon
-
-    def __call__(self, texts: list[str]) -> list[tuple[str, float]]:
-        out = []
-        for text in texts:
-            tokens = self._TOKEN.findall(text.lower())
-            total, recent = 0, [False, False, False]
-            for tok in tokens:
-                v = self.lexicon.get(tok, 0)
-                total += -v if any(recent) else v
-                recent = [tok in ("not", "no", "never") or tok.endswith("n't")] + recent[:2]
-            p = 1.0 / (1.0 + math.exp(-total))
-            out.append(("POSITIVE", p) if total >= 0 else ("NEGATIVE", 1.0 - p))
-        return out
-
-
-def lexicon_model_loader(lexicon: dict[str, int]) -> Loader:
-    """Loader of the lexicon stand-in model; the dictionary travels with the task closure."""
-    entries = dict(lexicon)
-    return lambda: LexiconPolarityModel(entries)
-
-
-def transformers_loader(model_name: str = "distilbert-base-uncased-finetuned-sst-2-english", device: int = -1,
-                        truncation: bool = True) -> Loader:
-    """Loader of a Hugging Face text-classification pipeline (needs ``transformers`` on the executors)."""
-    def load() -> Model:
-        from transformers import pipeline
-        clf = pipeline("sentiment-analysis", model=model_name, device=device, truncation=truncation)
-        return lambda texts: [(r["label"], float(r["score"])) for r in clf(texts)]
-    return load
+from reviewlens.runtime import fresh_path
 
 
 def apply_text_function(df: DataFrame, text_col: str, fn: Callable[[str], object], return_type: str | T.DataType = "string",
@@ -161,9 +43,9 @@ def mask_slots(probes: DataFrame, id_col: str = "probe_id", text_col: str = "tex
     right of it (null at the edges)."""
     toks = probes.select(id_col, probe_tokens(F.col(text_col)).alias("t"))
     pos = toks.select(id_col, "t", F.posexplode("t").alias("p", "tok")).filter(F.col("tok") == MASK)
-    left = F.element_at(F.filter(F.slice("t", F.lit(1), F.col("p")), lambda x: x != MASK), -1)
+    left = F.try_element_at(F.filter(F.slice("t", F.lit(1), F.col("p")), lambda x: x != MASK), F.lit(-1))
     right_part = F.slice("t", F.col("p") + 2, F.greatest(F.size("t") - F.col("p") - 1, F.lit(1)))
-    right = F.element_at(F.filter(right_part, lambda x: x != MASK), 1)
+    right = F.try_element_at(F.filter(right_part, lambda x: x != MASK), F.lit(1))
     slot = F.row_number().over(Window.partitionBy(id_col).orderBy("p")) - 1
     return pos.select(id_col, slot.cast("int").alias("mask_index"),
                       F.when(F.col("p") > 0, left).alias("left"),
@@ -176,28 +58,41 @@ def fill_mask(probes: DataFrame, corpus_tokens: DataFrame, k: int = 5, id_col: s
 
     A candidate scores the number of times it follows the slot's left neighbour plus the number of times it
     precedes its right neighbour in the corpus; a slot with no neighbours ranks words by frequency. Scores are
-    normalized within the slot and the top ``k`` kept. Only word tokens are candidates. The bigram table is a
-    hash aggregate over the corpus; slots join to it by neighbour, so only the probes' neighbours' rows move.
+    normalized within the slot and the top ``k`` kept. Only word tokens are candidates.
+
+    Slots are first reduced to their distinct contexts and word pairs to those beside a context's word. A context is
+    ranked once, however many slots share it, and only its ``k`` best words are joined back.
     """
+    path = fresh_path(probes.sparkSession, "fill_mask")
+    mask_slots(probes, id_col, text_col).write.parquet(f"{path}/slots")
+    slots = probes.sparkSession.read.parquet(f"{path}/slots")
+    contexts = slots.select("left", "right").distinct()
     words = corpus_tokens.select(F.filter(F.col(tokens_col), lambda t: t.rlike(r"^[\p{L}\p{N}_']+$")).alias("t"))
-    pairs = words.select(F.explode(F.arrays_zip(F.slice("t", 1, F.greatest(F.size("t") - 1, F.lit(0))),
-                                                F.slice("t", 2, F.greatest(F.size("t") - 1, F.lit(0))))).alias("z"))
-    bigrams = pairs.select(F.col("z")["0"].alias("w1"), F.col("z")["1"].alias("w2")).groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n"))
-    slots = mask_slots(probes, id_col, text_col)
-    after_left = slots.join(bigrams, slots["left"] == bigrams["w1"]).select(id_col, "mask_index", F.col("w2").alias("token"), "n")
-    before_right = slots.join(bigrams, slots["right"] == bigrams["w2"]).select(id_col, "mask_index", F.col("w1").alias("token"), "n")
-    unigrams = words.select(F.explode("t").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    top_unigrams = unigrams.orderBy(F.desc("n"), "token").limit(k)
-    # Slots with no neighbours rank the corpus's most frequent words: a top-k of bounded size, joined on a
-    # constant key so each bare slot receives those k rows.
-    bare = slots.filter(F.col("left").isNull() & F.col("right").isNull()).select(id_col, "mask_index", F.lit(1).alias("_one"))
-    from_freq = bare.join(F.broadcast(top_unigrams.withColumn("_one", F.lit(1))), "_one").drop("_one")
-    cands = after_left.unionByName(before_right).unionByName(from_freq.select(id_col, "mask_index", "token", "n"))
-    scored = cands.groupBy(id_col, "mask_index", "token").agg(F.sum("n").alias("n"))
-    w = Window.partitionBy(id_col, "mask_index")
-    ranked = scored.select(id_col, "mask_index", "token", (F.col("n") / F.sum("n").over(w)).alias("score"),
-                           F.row_number().over(w.orderBy(F.desc("n"), "token")).alias("rank"))
-    return ranked.filter(F.col("rank") <= k).select(id_col, "mask_index", F.col("rank").cast("int"), "token", "score")
+    # Each word with the one before and after it; an edge of the text is an empty neighbour.
+    pairs = words.select(F.explode(F.arrays_zip(F.concat(F.array(F.lit("")), "t").alias("w1"),
+                                                F.concat("t", F.array(F.lit(""))).alias("w2"))).alias("z")).select("z.*")
+    beside = contexts.select(F.explode(F.array(
+        F.struct(F.lit("left").alias("side"), F.col("left").alias("word")),
+        F.struct(F.lit("right").alias("side"), F.col("right").alias("word")))).alias("c")).select("c.*").distinct()
+    sides = F.explode(F.array(
+        F.struct(F.lit("left").alias("side"), F.col("w1").alias("word"), F.col("w2").alias("token")),
+        F.struct(F.lit("right").alias("side"), F.col("w2").alias("word"), F.col("w1").alias("token"))))
+    (pairs.groupBy("w1", "w2").agg(F.count("*").alias("n")).select(sides.alias("p"), "n").select("p.*", "n")
+     .filter("token <> ''").join(beside, ["side", "word"]).write.parquet(f"{path}/pairs"))
+    near = probes.sparkSession.read.parquet(f"{path}/pairs")
+    after = contexts.join(near.filter("side = 'left'"), F.col("left") == F.col("word")).select("left", "right", "token", "n")
+    before = contexts.join(near.filter("side = 'right'"), F.col("right") == F.col("word")).select("left", "right", "token", "n")
+    frequent = (words.select(F.explode("t").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
+                .orderBy(F.desc("n"), "token").limit(k).withColumn("bare", F.lit(True)))
+    bare = (contexts.filter("left is null and right is null").withColumn("bare", F.lit(True))
+            .join(F.broadcast(frequent), "bare").drop("bare"))
+    scored = after.unionByName(before).unionByName(bare).groupBy("left", "right", "token").agg(F.sum("n").alias("n"))
+    context = Window.partitionBy("left", "right")
+    ranked = scored.select("left", "right", "token", (F.col("n") / F.sum("n").over(context)).alias("score"),
+                           F.row_number().over(context.orderBy(F.desc("n"), "token")).alias("rank")).filter(F.col("rank") <= k)
+    best = ranked.select(F.col("left").alias("_l"), F.col("right").alias("_r"), "rank", "token", "score")
+    return slots.join(best, F.col("left").eqNullSafe(F.col("_l")) & F.col("right").eqNullSafe(F.col("_r"))).select(
+        id_col, "mask_index", F.col("rank").cast("int"), "token", "score")
 
 
 # ---- part-of-speech tags from the word-form dictionary -----------------------------------------------------
@@ -206,13 +101,13 @@ def tag_tokens(probes: DataFrame, word_forms: DataFrame, id_col: str = "probe_id
     """A universal part-of-speech tag for every token: the dictionary's tag for a known word, else a rule on
     its shape (punctuation, number, -ly adverb, -ing/-ed verb, capitalized proper noun, otherwise noun),
     with ``score`` 1.0 for dictionary tags and 0.5 for rules. ``[MASK]`` slots are tagged ``X``."""
-    tags = InlineDictionary.load(word_forms, "word", "tag", "string")
-    pattern = r"(?i)\[mask\]|" + P.TOKEN
+    tags = word_forms.groupBy(F.col("word").alias("_word")).agg(F.min("tag").alias("_tag"))
+    pattern = r"(?i)\[mask\]|" + P.TOKEN_CLITIC  # contractions are split, as the dictionary lists n't and 's
     tokens = F.transform(F.regexp_extract_all(F.col(text_col), F.lit(pattern), 0),
                          lambda t: F.when(F.lower(t) == MASK, F.lit("[MASK]")).otherwise(t))
     toks = probes.select(id_col, F.posexplode(tokens).alias("position", "token"))
-    lower = F.lower("token")
-    known = tags.get(lower) if tags is not None else F.lit(None).cast("string")
+    lower, known = F.lower("token"), F.col("_tag")
+    toks = toks.join(tags, lower == F.col("_word"), "left")
     rule = (F.when(F.col("token").rlike(r"^[^\p{L}\p{N}]+$"), "PUNCT")
             .when(F.col("token").rlike(r"^\p{N}+$"), "NUM")
             .when(lower.endswith("ly"), "ADV")

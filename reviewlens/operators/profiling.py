@@ -11,6 +11,10 @@ from pyspark.sql.window import Window
 from reviewlens.functions.text import emoji_count, is_blank, text_length
 
 
+#: Ranges in which :func:`describe_numeric` counts values before it orders any.
+RANGES = 10_000
+
+
 def table_shape(df: DataFrame) -> DataFrame:
     """Row count, column count and column names (in table order)."""
     return df.agg(F.count(F.lit(1)).alias("rows")).select(
@@ -21,26 +25,43 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max per numeric column, in one pass.
+    """Count, mean, sample deviation, min, interpolated quartiles and max per numeric column.
 
-    ``percentile`` is exact and interpolates between order statistics (Spark's ``summary`` does not).
+    Quartiles are exact. Near-unique columns have as many distinct values as rows, so values are first counted in
+    ``RANGES`` equal ranges between minimum and maximum; only the ranges that hold a wanted order statistic are then
+    ordered, each by itself.
     """
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        aggs.append(F.struct(
-            F.lit(c).alias("column_name"),
-            F.count(x).alias("count"),
-            F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("stddev"),
-            F.min(x).alias("min"),
-            F.percentile(x, F.lit(0.25)).alias("p25"),
-            F.percentile(x, F.lit(0.5)).alias("p50"),
-            F.percentile(x, F.lit(0.75)).alias("p75"),
-            F.max(x).alias("max"),
-        ).alias(c))
-    wide = df.agg(*aggs)
-    return wide.select(F.inline(F.array(*[F.col(c) for c in cols])))
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols])))
+    stats = values.groupBy("column_name").agg(
+        F.count("x").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev"),
+        F.min("x").alias("min"), F.max("x").alias("max"))
+    position = F.least(F.lit(RANGES - 1), F.floor((F.col("x") - F.col("min")) / F.col("width")))
+    ranged = (values.filter("x is not null")
+              .join(F.broadcast(stats.select("column_name", "min", ((F.col("max") - F.col("min")) / RANGES).alias("width"))),
+                    "column_name")
+              .select("column_name", "x", F.when(F.col("width") > 0, position).otherwise(0).cast("int").alias("range")))
+    # One row per value, so a value that most rows share is counted before it is ordered.
+    counted = ranged.groupBy("column_name", "range", "x").agg(F.count("*").alias("n"))
+    sizes = ranged.groupBy("column_name", "range").agg(F.count("*").alias("rows"))
+    earlier = F.coalesce(F.sum("rows").over(
+        Window.partitionBy("column_name").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    quartile = F.explode(F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75)])).alias("q")
+    wanted = (sizes.select("column_name", "range", "rows", earlier.alias("before"))
+              .join(stats.select("column_name", "count"), "column_name").select("*", quartile)
+              .withColumn("place", F.col("q") * (F.col("count") - 1))
+              .filter("ceil(place) >= before and floor(place) < before + rows"))
+    upto = F.sum("n").over(Window.partitionBy("column_name", "range", "q").orderBy("x"))
+    ordered = counted.join(F.broadcast(wanted), ["column_name", "range"]).withColumn("end", F.col("before") + upto)
+    inside = lambda place: (place >= F.col("end") - F.col("n")) & (place < F.col("end"))
+    low, high = F.floor("place"), F.ceil("place")
+    found = ordered.groupBy("column_name", "q", "place").agg(
+        F.max(F.when(inside(low), F.col("x"))).alias("low"), F.max(F.when(inside(high), F.col("x"))).alias("high"))
+    share = F.col("place") - F.floor("place")
+    quartiles = (found.withColumn("v", F.col("low") * (1 - share) + F.col("high") * share).groupBy("column_name").agg(
+        *[F.max(F.when(F.col("q") == q, F.col("v"))).alias(name) for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]))
+    return stats.join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
@@ -57,20 +78,19 @@ def length_histogram(df: DataFrame, length_col: str, bins: int = 20) -> DataFram
 
     The two bounds are computed first (one small aggregate) and then used as constants in the binning pass.
     """
-    x = F.col(length_col).cast("double")
-    lengths = df.filter(x.isNotNull()).select(x.alias("n"))
+    lengths = df.select(F.col(length_col).cast("bigint").alias("n")).filter("n is not null")
     lo, hi = lengths.agg(F.min("n"), F.max("n")).first()
     spark = df.sparkSession
     if lo is None:
         return spark.createDataFrame([], "bin int, lower double, upper double, reviews bigint")
     width = (hi - lo) / bins
-    b = F.lit(1) if hi == lo else F.least(F.floor((F.col("n") - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins))
+    b = F.lit(1) if hi == lo else F.least(F.expr(f"(n - {lo}) * {bins} div {hi - lo}") + 1, F.lit(bins))
     counts = lengths.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("reviews"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return (grid.join(F.broadcast(counts), "bin", "left")
             .select("bin",
-                    (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
-                    (F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper"),
+                    (F.lit(float(lo)) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
+                    (F.lit(float(lo)) + F.col("bin") * F.lit(width)).alias("upper"),
                     F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews")))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import json as J
+from reviewlens.functions.text import strip_text
 
 REVIEW_COLUMNS = tuple(name for name, _ in J.REVIEW_FIELDS)
 ANALYSIS_COLUMNS = ("_id", "review_id", "business_id", "stars", "text", "date")
@@ -46,7 +47,7 @@ def parse_objects(df: DataFrame, value_col: str = "value", keep: Sequence[str] =
     text = F.col(text_col) if text_col else J.utf8_text(F.col(value_col))
     staged = df.select(*keep, text.alias("_text"))
     staged = staged.select(*keep, "_text", J.wrap_payload(F.col("_text")).alias("_wrapped"))
-    return staged.select(*keep, "_text", J.object_of_wrapped(F.col("_wrapped")).alias("_obj"))
+    return staged.select(*keep, "_text", J.object_of_wrapped(F.col("_wrapped"), F.col("_text")).alias("_obj"))
 
 
 _TYPE_NAMES = (
@@ -69,9 +70,9 @@ def json_type_name(variant: Column) -> Column:
 def decode_schemaless(df: DataFrame, keep: Sequence[str] = ("partition", "offset"), value_col: str = "value") -> DataFrame:
     """One row per top-level field of each message that is one JSON object, whatever the field's name or
     type: ``field``, ``value_type`` and ``string_value`` (for strings). Other messages give no rows."""
-    obj = J.json_object(J.utf8_text(F.col(value_col)))
-    fields = F.try_variant_get(obj, "$", "map<string,variant>")
-    exploded = df.select(*keep, F.explode(fields).alias("field", "_v"))
+    objects = parse_objects(df, value_col, keep)
+    fields = F.try_variant_get("_obj", "$", "map<string,variant>")
+    exploded = objects.select(*keep, F.explode(fields).alias("field", "_v"))
     return exploded.select(
         *keep,
         "field",
@@ -127,8 +128,7 @@ def star_label(stars: Column | str) -> Column:
 
 def normalize_label(label: Column | str) -> Column:
     """Model label trimmed and lower-cased, so 'POSITIVE' and ' positive' compare equal."""
-    c = F.col(label) if isinstance(label, str) else label
-    return F.lower(F.trim(c))
+    return F.lower(strip_text(label))
 
 
 SENTINELS = ("error", "empty or invalid")
@@ -137,8 +137,9 @@ SENTINELS = ("error", "empty or invalid")
 def dedup_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Keep the newest row per key: the row with the greatest ``order`` tuple.
 
-    Runs as a hash aggregate with ``max_by``, so each task pre-reduces its rows before the shuffle and a key
-    that holds a large share of the rows never gathers them in one place.
+    An aggregate with ``max_by``: each task reduces its own rows to one per key before the shuffle, so a key that
+    holds a large share of the rows never gathers them in one place. All columns of ``df`` are carried through it;
+    select those you need first.
     """
     cols = df.columns
     order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])

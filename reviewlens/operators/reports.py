@@ -58,7 +58,7 @@ def model_evaluation(latest: DataFrame, reviews: DataFrame) -> DataFrame:
     p = F.try_divide(F.col("correct").cast("double"), F.col("predicted"))
     r = F.try_divide(F.col("correct").cast("double"), F.col("support"))
     out = both.withColumn("precision", p).withColumn("recall", r)
-    f1 = F.when(F.col("precision").isNull() | F.col("recall").isNull(), None).otherwise(
+    f1 = F.when(F.col("class") == "all", F.col("precision")).when(F.col("precision").isNull() | F.col("recall").isNull(), None).otherwise(
         F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
     return out.withColumn("f1", f1).select("model", "class", "support", "predicted", "correct", "precision", "recall", "f1")
 
@@ -85,15 +85,16 @@ def late_flags(messages: DataFrame, block: int = 1 << 20) -> DataFrame:
 
 def topic_partition_summary(messages: DataFrame) -> DataFrame:
     """Per topic partition: messages, offset range and gaps, late messages, null keys and null values."""
-    flagged = late_flags(messages.select("partition", "offset", "timestamp", "key", "value"))
+    flagged = late_flags(messages.select("partition", "offset", "timestamp", F.col("key").isNull().alias("no_key"),
+                                         F.col("value").isNull().alias("no_value")))
     return flagged.groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
         (F.max("offset") - F.min("offset") + 1 - F.count(F.lit(1))).alias("missing_offsets"),
         F.count_if("is_late").alias("late_messages"),
-        F.count_if(F.col("key").isNull()).alias("null_keys"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if("no_key").alias("null_keys"),
+        F.count_if("no_value").alias("null_values"),
     )
 
 
@@ -102,10 +103,10 @@ def duplicate_message_audit(messages: DataFrame, decoded_ids: DataFrame) -> Data
     and superseded messages (a review's messages other than the one kept as its newest version).
 
     ``decoded_ids`` has ``partition``, ``offset``, ``timestamp`` and the decoded ``review_id``. Repeats are
-    counted by grouping identical (partition, key, value) triples; the kept message per review is a
-    ``max_by`` aggregate. Both are hash aggregates that pre-reduce before the shuffle.
+    counted by the SHA-256 digests of key and value, so no payload is shuffled; the kept message per review is a
+    ``max_by`` aggregate. Both reduce their rows before the shuffle.
     """
-    groups = messages.groupBy("partition", F.xxhash64("key", "value").alias("_h"), "key", "value").agg(
+    groups = messages.groupBy("partition", F.sha2("key", 256).alias("key"), F.sha2("value", 256).alias("value")).agg(
         F.count(F.lit(1)).alias("n"))
     repeats = groups.groupBy("partition").agg(
         F.sum("n").cast("bigint").alias("messages"), F.sum(F.col("n") - 1).cast("bigint").alias("exact_repeats"))

@@ -39,11 +39,11 @@ def build_vocabulary(texts: DataFrame, text_col: str = "text", max_words: int =
     return vocab
 
 
-_TOKENIZERS: dict[int, object] = {}
+_TOKENIZERS: dict[tuple[str, ...], object] = {}
 
 
-def _tokenizer(vocab: list[str], max_length: int):
-    key = hash((len(vocab), vocab[-1] if vocab else "", max_length))
+def _tokenizer(vocab: list[str]):
+    key = tuple(vocab)
     if key not in _TOKENIZERS:
         from tokenizers import Tokenizer, normalizers, pre_tokenizers, processors
         from tokenizers.models import WordPiece
@@ -54,23 +54,21 @@ def _tokenizer(vocab: list[str], max_length: int):
         tok.post_processor = processors.TemplateProcessing(
             single="[CLS] $A [SEP]", pair="[CLS] $A [SEP] $B:1 [SEP]:1",
             special_tokens=[("[CLS]", cls_id), ("[SEP]", sep_id)])
-        tok.enable_truncation(max_length)
         _TOKENIZERS[key] = tok
     return _TOKENIZERS[key]
 
 
-def encode_subwords(df: DataFrame, text_col: str, vocab: list[str], id_col: str = "_id", pair_col: str | None = None,
-                    max_length: int = 512) -> DataFrame:
+def encode_subwords(df: DataFrame, text_col: str, vocab: list[str], id_col: str = "_id", pair_col: str | None = None) -> DataFrame:
     """Per row: WordPiece ``tokens``, their ``input_ids`` and ``type_ids`` (segment 0, or 1 for the pair
-    text), with ``[CLS]`` first and ``[SEP]`` after each segment, truncated to ``max_length``. Null text gives
-    nulls."""
+    text), with ``[CLS]`` first and ``[SEP]`` after each segment. Texts are encoded whole. Null text
+    gives nulls."""
     sc = df.sparkSession.sparkContext
     shared = sc.broadcast(vocab)
     cols = [id_col, text_col] + ([pair_col] if pair_col else [])
     schema = f"{id_col} string, tokens array<string>, input_ids array<int>, type_ids array<int>"
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tok = _tokenizer(shared.value, max_length)
+        tok = _tokenizer(shared.value)
         for pdf in batches:
             tokens, ids, types = [], [], []
             for i in range(len(pdf)):

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LABELS = ("negative", "neutral", "positive")
+EMPTY_OR_INVALID = "Empty or Invalid"
 
 
 def class_weights(df: DataFrame, label_col: str, power: float = 1.0) -> DataFrame:
@@ -27,7 +29,7 @@ def class_weights(df: DataFrame, label_col: str, power: float = 1.0) -> DataFram
 
 def sentiment_pipeline(text_col: str = "text", label_col: str = "label", features: int = 1 << 16,
                        reg: float = 0.02, iterations: int = 50,
-                       thresholds: tuple[float, float, float] = (0.45, 1.0, 1.0)) -> Pipeline:
+                       thresholds: tuple[float, float, float] = (1.0, 1.0, 1.0)) -> Pipeline:
     """Words and bigrams, hashed and IDF-weighted, into a class-weighted multinomial logistic regression.
 
     ``thresholds`` (negative, neutral, positive) scale the class probabilities before the arg-max; a lower
@@ -52,25 +54,55 @@ def label_index(label: str) -> F.Column:
     return out
 
 
+def negative_threshold(scored: DataFrame, candidates: tuple[float, ...] = (0.3, 0.4, 0.5, 0.6, 0.8, 1.0)) -> float:
+    """The threshold of the negative class with the best mean of accuracy and negative recall on scored rows."""
+    p = vector_to_array("probability")
+    rows = scored.select("_label", p[0].alias("p0"), p[1].alias("p1"), p[2].alias("p2"))
+    other = F.when(F.col("p1") > F.col("p2"), 1.0).otherwise(2.0)
+    right = [F.when(F.col("p0") / t > F.greatest("p1", "p2"), 0.0).otherwise(other) == F.col("_label") for t in candidates]
+    counts = rows.agg(F.count("*"), F.count_if(F.col("_label") == 0.0), *[F.count_if(r) for r in right],
+                      *[F.count_if(r & (F.col("_label") == 0.0)) for r in right]).first()
+    n, negatives, found = max(1, counts[0]), max(1, counts[1]), counts[2:]
+    scores = [(found[i] / n + found[i + len(candidates)] / negatives, t) for i, t in enumerate(candidates)]
+    return max(scores)[1]
+
+
 def train(train_df: DataFrame, text_col: str = "text", label_col: str = "label") -> PipelineModel:
-    """Fit the pipeline on labelled rows. The weighted training set is cached for the optimizer's passes and
-    released afterwards."""
+    """Fit the pipeline on labelled rows.
+
+    The negative threshold is chosen on a fifth of these rows that a first fit has not seen. The weighted training
+    set is cached for the optimizer's passes and released afterwards."""
     rows = class_weights(train_df, label_col).withColumn("_label", label_index(label_col))
     rows = rows.filter(F.col("_label").isNotNull()).persist()
     try:
-        return sentiment_pipeline(text_col, label_col).fit(rows)
+        tuning = F.pmod(F.xxhash64(text_col), F.lit(5)) == 0  # equal texts fall on one side
+        first = sentiment_pipeline(text_col, label_col).fit(rows.filter(~tuning))
+        threshold = negative_threshold(first.transform(rows.filter(tuning)))
+        return sentiment_pipeline(text_col, label_col, thresholds=(threshold, 1.0, 1.0)).fit(rows)
     finally:
         rows.unpersist()
 
 
-def predict(model: PipelineModel, df: DataFrame, out_col: str = "predicted") -> DataFrame:
-    """Add the predicted class name."""
+def predict(model: PipelineModel, df: DataFrame, out_col: str = "predicted", confidence_col: str | None = None) -> DataFrame:
+    """Add the predicted class name and, if asked for, its probability."""
     scored = model.transform(df.withColumn("weight", F.lit(1.0)))
     names = F.array(*[F.lit(n) for n in LABELS])
     scored = scored.withColumn(out_col, F.element_at(names, F.col("_pred").cast("int") + 1))
+    if confidence_col:
+        scored = scored.withColumn(confidence_col, F.get(vector_to_array("probability"), F.col("_pred").cast("int")))
     return scored.drop("_words", "_bigrams", "_terms", "_tf", "_features", "_label", "rawPrediction", "probability", "_pred", "weight")
 
 
+def label_texts(model: PipelineModel, df: DataFrame, text_col: str = "text", out_col: str = "sentiment",
+                confidence_col: str | None = None) -> DataFrame:
+    """Add the model's label of each text; null and empty texts are labelled ``Empty or Invalid``, without confidence."""
+    missing = F.col(text_col).isNull() | (F.col(text_col) == "")
+    filled = df.withColumn("_text", F.col(text_col)).withColumn(text_col, F.coalesce(text_col, F.lit("")))
+    out = predict(model, filled, out_col, confidence_col).withColumn(text_col, F.col("_text")).drop("_text")
+    out = out.withColumn(out_col, F.when(missing, EMPTY_OR_INVALID).otherwise(F.col(out_col)))
+    return out.withColumn(confidence_col, F.when(~missing, F.col(confidence_col))) if confidence_col else out
+
+
 def accuracy(pred: DataFrame, truth_col: str, pred_col: str = "predicted") -> dict:
     """Accuracy and per-class recall on scored rows, from one aggregate."""
     row = pred.agg(

@@ -3,9 +3,8 @@ scoring, fill-mask, tagging, subword encoding and the trained classifier."""
 
 from __future__ import annotations
 
-import json
-import os
-
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +13,14 @@ from reviewlens.operators import records as R
 from reviewlens.operators import reports as RP
 from reviewlens.operators import subwords as SW
 from reviewlens.operators import training as TR
-from reviewlens.operators.dictionary import load_inline
 from reviewlens.operators.sentiment import lexicon_sentiment
-from reviewlens.runtime import fresh_path, local_path, spread
+from reviewlens.runtime import fresh_path, spread
 from reviewlens.sources import stores as ST
 from reviewlens.sources.tables import read_table
 from reviewlens.plans.reviews import latest_reviews
+from reviewlens.plans.streams import topic_stream
 from reviewlens.plans.text import cleaned_tokens
+from reviewlens.streaming import jobs as SJ
 
 
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,14 +68,14 @@ SELECT baseline_label, bert_label, reviews, reviews / sum(reviews) OVER () AS sh
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall and F1, and accuracy, of each model against star-derived labels."""
-    return RP.model_evaluation(latest_model_scores(spark, data_dir), latest_reviews(spark, data_dir))
+    return RP.model_evaluation(latest_model_scores(spark, data_dir), latest_reviews(spark, data_dir, "stars"))
 
 
 def enriched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per review: stored rating, lexicon baseline label, the hosted model's latest label, and the
     processing time."""
-    reviews = latest_reviews(spark, data_dir).select("review_id", "stars", "text")
-    base = lexicon_sentiment(spread(reviews), "text", read_table(spark, data_dir, "lexicon"), row_key="review_id")
+    reviews = latest_reviews(spark, data_dir, "stars", "text")
+    base = lexicon_sentiment(reviews, "text", read_table(spark, data_dir, "lexicon"), row_key="review_id")
     bert = (scores(spark, data_dir).filter(F.col("model") == "bert")
             .groupBy("review_id").agg(F.max_by("label", F.struct("scored_at", "label")).alias("bert_sentiment")))
     joined = base.join(bert, "review_id", "left")
@@ -100,24 +100,88 @@ def export_search_index(spark: SparkSession, data_dir: str, output: str | None =
     return ST.read_search_index(spark, target)
 
 
-def _lexicon_loader(spark: SparkSession, data_dir: str):
-    entries = load_inline(read_table(spark, data_dir, "lexicon"), "term", "valence")
-    return M.lexicon_model_loader({k: v for k, (v, _) in entries.items()})
+def sentiment_model(spark: SparkSession, data_dir: str, path: str | None = None) -> PipelineModel:
+    """The saved sentiment model at ``path``; without a path, one is trained on the archive, saved and loaded again."""
+    if not path:
+        path = f"{fresh_path(spark, 'sentiment_model')}/model"
+        rows = labelled_reviews(spark, data_dir).withColumnRenamed("star_label", "label")
+        TR.train(rows, "text", "label").write().save(path)
+    return PipelineModel.load(path)
 
 
-def classify_sentiment(spark: SparkSession, data_dir: str, loader: M.Loader | None = None) -> DataFrame:
-    """Label every review's raw text with a sentiment model (``loader``; by default the lexicon stand-in
-    model), with ``Empty or Invalid`` for null or empty text and ``Error`` where the model fails."""
-    model = loader or _lexicon_loader(spark, data_dir)
-    df = spread(read_table(spark, data_dir, "raw_reviews").select("_id", "text"))
-    return M.classify_sentiment(df, "text", model, out_col="label").select("_id", "label")
+def classify_sentiment(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Label every review's raw text with the saved sentiment model, ``Empty or Invalid`` for null or empty text."""
+    return classify_with_confidence(spark, data_dir, model_path).select("_id", "label")
 
 
-def classify_with_confidence(spark: SparkSession, data_dir: str, loader: M.Loader | None = None) -> DataFrame:
-    """Label and confidence for every review from a sentiment model."""
-    model = loader or _lexicon_loader(spark, data_dir)
+def classify_with_confidence(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Label of every review from the saved sentiment model, with the probability the model gives it."""
     df = spread(read_table(spark, data_dir, "raw_reviews").select("_id", "text"))
-    return M.classify_with_confidence(df, "text", model).select("_id", "label", "confidence")
+    model = sentiment_model(spark, data_dir, model_path)
+    return TR.label_texts(model, df, out_col="label", confidence_col="confidence").select("_id", "label", "confidence")
+
+
+def train_and_label_stream(spark: SparkSession, data_dir: str, root: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Label every topic message with the saved sentiment model as it arrives, and append it to the enriched store.
+
+    The checkpoint makes a restart go on after the last batch; no message is lost or stored twice.
+    """
+    base = root.rstrip("/") if root else fresh_path(spark, "enrich_model")
+    model = sentiment_model(spark, data_dir, model_path)
+    enriched = SJ.enrich_with(topic_stream(spark, data_dir), lambda df: TR.label_texts(model, df))
+    SJ.run_to_end(SJ.stream_enrich(enriched, f"{base}/store", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/store")
+
+
+def compare_trained_with_bert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Label of the project's own model and of the hosted BERT model for the same held-out reviews.
+
+    Only reviews rated negative or positive count, since BERT has no neutral class. Both accuracies are written as
+    ``metrics`` under ``output``.
+    """
+    target = output or fresh_path(spark, "model_comparison")
+    rows, held_out = labelled_reviews(spark, data_dir), F.col("review_id").rlike("^[0-9]")
+    model = TR.train(rows.filter(~held_out).withColumnRenamed("star_label", "label"), "text", "label")
+    bert = (latest_model_scores(spark, data_dir).filter("model = 'bert'")
+            .select("review_id", R.normalize_label("label").alias("bert_label")).filter(F.col("bert_label").isin("negative", "positive")))
+    tested = rows.filter(held_out & (F.col("text") != "") & (F.col("star_label") != "neutral")).join(bert, "review_id")
+    chance = vector_to_array("probability")
+    own = F.when(chance[0] > chance[2], "negative").otherwise("positive")
+    labelled = model.transform(tested.withColumn("weight", F.lit(1.0))).select("review_id", "star_label", own.alias("own_label"), "bert_label")
+    labelled.write.mode("overwrite").parquet(f"{target}/labels")
+    labelled = spark.read.parquet(f"{target}/labels")
+    right = [F.avg((F.col("star_label") == F.col(c)).cast("double")).alias(n) for n, c in (("own", "own_label"), ("bert", "bert_label"))]
+    labelled.agg(F.count("*").alias("reviews"), *right).write.mode("overwrite").json(f"{target}/metrics")
+    return labelled
+
+
+def current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of each review across the archive and the topic, taken whole; the topic wins a tie."""
+    archived = R.dedup_latest_reviews(read_table(spark, data_dir, "raw_reviews").drop("extra")).select(
+        *R.REVIEW_COLUMNS, F.timestamp_micros(F.round(F.col("timestamp") * 1_000_000).cast("bigint")).alias("version_time"),
+        F.lit("archive").alias("source"))
+    messages = R.decode_typed(read_table(spark, data_dir, "review_messages"), keep=R.MESSAGE_META).filter("review_id is not null")
+    arrived = R.dedup_latest(messages, ["review_id"], ["timestamp", "partition", "offset"]).select(
+        *[F.col(c).cast(archived.schema[c].dataType) for c in R.REVIEW_COLUMNS], F.col("timestamp").alias("version_time"),
+        F.lit("topic").alias("source"))
+    return R.dedup_latest(archived.unionByName(arrived), ["review_id"], ["version_time", "source"])
+
+
+def refresh_current_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the table of current reviews, one row per review of archive or topic, replacing the previous one."""
+    target = output or fresh_path(spark, "current_reviews")
+    ST.replace_table(current_reviews(spark, data_dir), target)
+    return spark.read.parquet(target)
+
+
+def reviews_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews the hosted BERT model must still label, with the reason: never scored, failed, or changed since."""
+    latest = latest_model_scores(spark, data_dir).filter("model = 'bert'").select(
+        "review_id", R.normalize_label("label").alias("label"), "scored_at")
+    reason = (F.when(F.col("scored_at").isNull(), "unscored").when(F.col("label") == "error", "failed")
+              .when(F.col("scored_at") < F.col("version_time"), "changed"))
+    return (current_reviews(spark, data_dir).select("review_id", "text", "version_time").join(latest, "review_id", "left")
+            .select("review_id", reason.alias("reason"), "text", "version_time").filter("reason is not null"))
 
 
 def word_count(text: str) -> int:
@@ -151,23 +215,19 @@ def encode_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (latest_reviews(spark, data_dir).select("review_id", "text", R.star_label("stars").alias("star_label"))
+    return (latest_reviews(spark, data_dir, "text", "stars").select("review_id", "text", R.star_label("stars").alias("star_label"))
             .filter(F.col("text").isNotNull() & F.col("star_label").isNotNull()))
 
 
 def train_sentiment_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the classifier on star-derived labels, save it, and predict the held-out reviews (those whose id
-    starts with a digit). Test accuracy and per-class recall are written as ``metrics.json`` beside the
-    saved model."""
+    starts with a digit). Test accuracy and per-class recall are written as ``metrics`` beside the saved
+    model."""
     target = output or fresh_path(spark, "sentiment_model")
     rows = labelled_reviews(spark, data_dir)
     held_out = F.col("review_id").rlike("^[0-9]")
-    model = TR.train(spread(rows.filter(~held_out)).withColumnRenamed("star_label", "label"), "text", "label")
+    model = TR.train(rows.filter(~held_out).withColumnRenamed("star_label", "label"), "text", "label")
     model.write().overwrite().save(f"{target}/model")
     pred = TR.predict(model, rows.filter(held_out)).select("review_id", "star_label", "predicted")
-    metrics = TR.accuracy(pred, "star_label")
-    path = local_path(target)
-    os.makedirs(path, exist_ok=True)
-    with open(os.path.join(path, "metrics.json"), "w") as fh:
-        json.dump(metrics, fh)
+    spark.createDataFrame([TR.accuracy(pred, "star_label")]).coalesce(1).write.mode("overwrite").json(f"{target}/metrics")
     return pred

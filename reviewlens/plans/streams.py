@@ -9,21 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.runtime import fresh_path, is_folder
+from reviewlens.operators import records as R
+from reviewlens.runtime import fresh_path
 from reviewlens.sources.files import LINE_SCHEMA
-from reviewlens.sources.tables import read_table, table_path
+from reviewlens.sources.tables import read_table
 from reviewlens.sources.topics import MESSAGE_SCHEMA
 from reviewlens.streaming import jobs as J
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """A stored table read as a stream of the files that make it up (a file stream watches a folder, so the
-    table's own files are picked out of the data folder by name)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A stored table, one file or a folder of files, read as a stream of its files. A stream takes no path of a
+    single file, but it takes a pattern, on any file system."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    path = table_path(data_dir, name)
-    return reader.parquet(path if is_folder(path) else data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parq*")
 
 
 def topic_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def stream_dedup_latest(spark: SparkSession, data_dir: str, root: str | None = N
     """The newest version of each review, kept current as messages arrive."""
     base = _folders(spark, "dedup_stream", root)
     J.run_to_end(J.stream_dedup_latest(topic_stream(spark, data_dir), f"{base}/store", f"{base}/checkpoint"))
-    return J.read_latest(spark, f"{base}/store")
+    return J.read_latest(spark, f"{base}/store").select(*R.REVIEW_COLUMNS, *R.MESSAGE_META)
 
 
 def stream_business_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

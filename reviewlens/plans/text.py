@@ -230,7 +230,7 @@ def stem_vs_lemma(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_stats(spark: SparkSession, data_dir: str, min_count: int = 5, max_size: int = 1000) -> DataFrame:
     """The corpus vocabulary with term and document frequencies and the out-of-vocabulary share."""
     df = _per_review(spark, data_dir, tokens=cleaned_tokens())
-    return FE.vocabulary(df, "tokens", "_id", min_count, max_size)
+    return FE.vocabulary(df, "tokens", min_count, max_size)
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

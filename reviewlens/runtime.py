@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -36,28 +35,11 @@ def fresh_path(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/reviewlens/{job}/{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that arrived in too few splits over the cluster before heavy per-row text work.
+def spread(scan: DataFrame) -> DataFrame:
+    """Spread a table scan that comes in too few splits over the cluster before heavy per-row text work.
 
-    Large inputs already come in many splits and are returned unchanged, so no shuffle is added at scale;
-    a small file read as one split is spread round-robin so text work does not run in a single task.
+    Large inputs already come in many splits and are returned unchanged. Give it table scans only: asking a shuffled
+    frame for its partitions would run the shuffle.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local-mode folder can be opened with plain Python."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
-
-def is_folder(path: str) -> bool:
-    """True when ``path`` is a local folder (a table written as a folder of part files)."""
-    return os.path.isdir(local_path(path))
+    target = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= target else scan.repartition(target)

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app: str = "reviewlens", shuffle_partitions: int | None = None,
-                  extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session. On a cluster, leave ``master`` unset and let ``spark-submit`` decide."""
+                  extra: dict | None = None, ship_package: bool = False) -> SparkSession:
+    """Create or reuse a session. On a cluster, leave ``master`` unset and let ``spark-submit`` decide.
+
+    ``ship_package`` sends the package's source to the executors, for clusters where it is not installed."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
@@ -24,4 +30,9 @@ def build_session(master: str | None = None, app: str = "reviewlens", shuffle_pa
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if ship_package:
+        package = Path(__file__).parent
+        archive = f"{tempfile.mkdtemp(prefix='reviewlens-')}/reviewlens"  # stays, as executors that start later fetch it
+        spark.sparkContext.addPyFile(shutil.make_archive(archive, "zip", package.parent, package.name))
+    return spark

@@ -1,7 +1,6 @@
 """Stores: the raw archive, the enriched collection and the search index.
 
-A store is a Parquet folder by default; ``format="mongodb"`` writes through the MongoDB Spark connector when it
-is on the classpath. Writes that must be idempotent go to a folder per batch id, overwritten on retry.
+A store is a Parquet folder. Writes that must be idempotent go to a folder per batch id, overwritten on retry.
 """
 
 from __future__ import annotations
@@ -10,17 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def append_store(df: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> None:
-    """Append rows to a store, duplicates included."""
-    writer = df.write.mode("append").format(fmt)
-    if options:
-        writer = writer.options(**options)
-    if fmt == "parquet":
-        writer.save(target)
-    else:
-        writer.save()
-
-
 def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
     """Write one micro-batch under its batch id, replacing any earlier attempt of the same batch."""
     df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
@@ -32,14 +20,6 @@ def replace_table(df: DataFrame, target: str) -> None:
     df.write.mode("overwrite").parquet(target)
 
 
-def read_store(spark: SparkSession, target: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """Read a stored collection back for enrichment or export."""
-    reader = spark.read.format(fmt)
-    if options:
-        reader = reader.options(**options)
-    return reader.load(target) if fmt == "parquet" else reader.load()
-
-
 def search_documents(df: DataFrame, id_col: str = "review_id") -> DataFrame:
     """The search index mapping: ``doc_id`` plus integer ``stars``, ``baseline_label``, ``bert_label`` and
     ``timestamp``; the rating is truncated toward zero."""
@@ -71,18 +51,17 @@ def write_search_index(docs: DataFrame, target: str, index: str = "reviews", es_
     docs.select(F.concat_ws("\n", action, body).alias("value")).write.mode("overwrite").text(target)
 
 
+_ACTION = '{"index":'
+
+
 def read_search_index(spark: SparkSession, target: str) -> DataFrame:
     """Documents of an NDJSON bulk load, one row per ``doc_id``.
 
-    Each bulk file alternates action and document lines, so files are read whole (one task per file) and
-    consecutive lines paired by position.
+    The beginning of an action line separates the records, so each record holds one action and its document and
+    large files are still read in blocks.
     """
-    files = spark.read.option("wholetext", "true").text(target)
-    lines = files.select(F.col("_metadata.file_path").alias("f"),
-                         F.posexplode(F.filter(F.split("value", "\n"), lambda l: l != "")).alias("pos", "line"))
-    actions = lines.filter(F.col("pos") % 2 == 0).select("f", (F.col("pos") / 2).cast("long").alias("i"),
-                                                         F.get_json_object("line", "$.index._id").alias("doc_id"))
-    bodies = lines.filter(F.col("pos") % 2 == 1).select("f", ((F.col("pos") - 1) / 2).cast("long").alias("i"),
-                                                        F.from_json("line", "stars int, baseline_label string, bert_label string, timestamp timestamp").alias("d"))
-    docs = actions.join(bodies, ["f", "i"]).select("doc_id", "d.*")
-    return docs.dropDuplicates(["doc_id"])
+    lines = F.split("value", "\n")
+    records = spark.read.text(target, lineSep=_ACTION).filter(F.col("value") != "").select(
+        F.get_json_object(F.concat(F.lit(_ACTION), F.get(lines, F.lit(0))), "$.index._id").alias("doc_id"),
+        F.from_json(F.get(lines, F.lit(1)), "stars int, baseline_label string, bert_label string, timestamp timestamp").alias("d"))
+    return records.select("doc_id", "d.*").dropDuplicates(["doc_id"])

@@ -7,7 +7,6 @@ Both forms yield Spark's Kafka source schema, so every operator downstream is th
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TOPIC = "raw_reviews"
@@ -25,8 +24,7 @@ MESSAGE_SCHEMA = T.StructType([
 
 def kafka_options(servers: str, topic: str = TOPIC, starting: str = "earliest", max_offsets: int | None = None) -> dict:
     """Options for Spark's Kafka source: subscribe to one topic from the earliest offset by default."""
-    opts = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting,
-            "failOnDataLoss": "false"}
+    opts = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting}
     if max_offsets:
         opts["maxOffsetsPerTrigger"] = str(max_offsets)
     return opts
@@ -41,27 +39,3 @@ def read_topic(spark: SparkSession, path: str | None = None, servers: str | None
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(path)
-
-
-def read_topic_batch(spark: SparkSession, path: str | None = None, servers: str | None = None,
-                     topic: str = TOPIC) -> DataFrame:
-    """The topic as a bounded batch (for audits and backfills)."""
-    if servers:
-        opts = kafka_options(servers, topic)
-        opts["endingOffsets"] = "latest"
-        return spark.read.format("kafka").options(**opts).load()
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-
-
-def write_topic(messages: DataFrame, path: str | None = None, servers: str | None = None, topic: str = TOPIC) -> None:
-    """Publish ``key``/``value`` rows to the topic (Kafka), or append them to the Parquet message folder."""
-    if servers:
-        (messages.select("key", "value").write.format("kafka")
-         .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
-    else:
-        messages.write.mode("append").parquet(path)
-
-
-def with_topic_columns(df: DataFrame, topic: str = TOPIC) -> DataFrame:
-    """Add the ``topic`` column a folder-backed topic carries, for parity with the Kafka source."""
-    return df.withColumn("topic", F.lit(topic))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,7 +59,7 @@ def stream_enrich(enriched: DataFrame, sink: str, checkpoint: str, trigger: dict
 def archive_rows(messages: DataFrame) -> DataFrame:
     """Messages tagged for the raw store: stable ``_id`` from topic, partition and offset, the review id when
     it is a string, the payload text, and a reason for bad payloads (null for good ones)."""
-    staged = R.parse_objects(messages, "value", keep=("topic", "partition", "offset", "value"))
+    staged = R.parse_objects(messages, "value", keep=("topic", "partition", "offset", "key", "value"))
     reason = (F.when(F.col("value").isNull(), "null_value").when(F.col("_text").isNull(), "bad_encoding")
               .when(F.col("_obj").isNull(), "not_object"))
     rid = F.when(F.schema_of_variant(F.try_variant_get("_obj", "$.review_id", "variant")) == "STRING",
@@ -67,13 +67,13 @@ def archive_rows(messages: DataFrame) -> DataFrame:
     return staged.select(
         F.concat_ws(":", F.coalesce("topic", F.lit("raw_reviews")), F.col("partition").cast("string"),
                     F.col("offset").cast("string")).alias("_id"),
-        rid.alias("review_id"), F.col("_text").alias("payload"), "partition", "offset",
+        rid.alias("review_id"), F.col("_text").alias("payload"), "partition", "offset", "key", "value",
         reason.alias("reason"))
 
 
 def stream_archive_raw(messages: DataFrame, raw_store: str, quarantine: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Archive every good message with its ingest time; bad ones go to quarantine with their reason. Each
+    """Archive every good message with its ingest time; bad ones go to quarantine whole, with their reason. Each
     batch is written under its batch id, so a retried batch replaces its earlier attempt."""
     tagged = archive_rows(messages)
 
@@ -81,7 +81,7 @@ def stream_archive_raw(messages: DataFrame, raw_store: str, quarantine: str, che
         batch = batch.persist()
         good = R.stamp_ingest_time(batch.filter(F.col("reason").isNull()).select("_id", "review_id", "payload"))
         ST.write_batch(good, raw_store, batch_id)
-        ST.write_batch(batch.filter(F.col("reason").isNotNull()).select("_id", "partition", "offset", "reason"),
+        ST.write_batch(batch.filter(F.col("reason").isNotNull()).select("_id", "partition", "offset", "key", "value", "reason"),
                        quarantine, batch_id)
         batch.unpersist()
 
@@ -90,9 +90,8 @@ def stream_archive_raw(messages: DataFrame, raw_store: str, quarantine: str, che
 
 
 def read_raw_store(spark: SparkSession, raw_store: str) -> DataFrame:
-    """The archived rows, one per message id (a replayed batch cannot add a row twice)."""
-    rows = spark.read.parquet(raw_store)
-    return R.dedup_latest(rows, ["_id"], ["batch_id"]).select("_id", "review_id", "payload", "timestamp")
+    """The archived rows, one per message: a replayed batch replaced its earlier attempt."""
+    return spark.read.parquet(raw_store).select("_id", "review_id", "payload", "timestamp")
 
 
 # ---- publishing review files -------------------------------------------------------------------------------
@@ -204,8 +203,3 @@ def read_running(spark: SparkSession, store: str, keys: list[str]) -> DataFrame:
     cols = [c for c in rows.columns if c != "batch_id"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
     return latest.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
-
-
-def sentinel_or(label: Column, text: Column) -> Column:
-    """``Empty or Invalid`` for null or empty text, else ``label``."""
-    return F.when(text.isNull() | (text == ""), F.lit(EMPTY_OR_INVALID)).otherwise(label)
