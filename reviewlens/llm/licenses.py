@@ -53,6 +53,19 @@ def word_shingles(text: bytes) -> list[tuple[bytes, ...]]:
     return [tuple(words[i:i + SHINGLE_WORDS]) for i in range(len(words) - SHINGLE_WORDS + 1)]
 
 
+def fullest_span(region: list[tuple[bytes, ...]], hits: list[int], reach: int) -> list[int]:
+    """The places from some hit on, within ``reach``, that hold the most different shingles, each at its first place."""
+    best: list[int] = []
+    for head in hits:
+        places: dict[tuple[bytes, ...], int] = {}
+        for i in hits:
+            if head <= i < head + reach:
+                places.setdefault(region[i], i)
+        if len(places) > len(best):
+            best = sorted(places.values())
+    return best
+
+
 class HashedWords:
     """Hashes of the word shingles of a block of bytes, with the place of every word."""
 
@@ -116,8 +129,7 @@ def _search(templates: list[tuple[str, str]], min_containment: float):
                 first, end = max(low, at - size, last), min(high, at + 2 * size + SHINGLE_WORDS)
                 region = word_shingles(data[words.start[first]:words.end[end - 1]].tobytes()) if end > first else []
                 hits = [i for i, s in enumerate(region) if s in wanted]
-                spans = [[i for i in hits if first_hit <= i < first_hit + size + size // 4 + 1] for first_hit in hits]
-                hits = max(spans, key=lambda span: len({region[i] for i in span}), default=[])  # the first of the fullest
+                hits = fullest_span(region, hits, size + size // 4 + 1)
                 share = len({region[i] for i in hits}) / len(wanted)
                 if share >= min_containment:
                     last = first + hits[-1] + SHINGLE_WORDS
