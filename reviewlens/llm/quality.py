@@ -49,16 +49,17 @@ def with_text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words (all long) to each row."""
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: F.btrim(x, F.lit(SPACE_CHARS)) != "")
-    return (docs.withColumn("_words", split_words(F.col(text)))
-            .withColumn("_lines", lines)
-            .withColumns({
-                "n_words": F.size("_words").cast("long"),
-                "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-                "n_symbols": F.when(body.rlike(f"[{SYMBOLS}]"), F.length(body) - F.length(F.translate(body, SYMBOLS, "")))
-                .otherwise(0).cast("long"),
-                "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-                "n_repeat_words": count_repeated_words(F.col("_words")),
-            }).drop("_words", "_lines"))
+    statistics = F.struct(
+        F.size("_words").cast("long").alias("n_words"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        F.when(body.rlike(f"[{SYMBOLS}]"), F.length(body) - F.length(F.translate(body, SYMBOLS, "")))
+        .otherwise(0).cast("long").alias("n_symbols"),
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        count_repeated_words(F.col("_words")).alias("n_repeat_words"))
+    # Out of a one-row generator: a later filter on the statistics then sees their values, instead of being pushed
+    # below, where it would split the text anew for every word.
+    return (docs.withColumns({"_words": split_words(F.col(text)), "_lines": lines})
+            .select(*docs.columns, F.inline(F.array(statistics))))
 
 
 def document_lines(docs: DataFrame, text: str, host: str) -> DataFrame:
