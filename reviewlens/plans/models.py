@@ -3,6 +3,8 @@ scoring, fill-mask, tagging, subword encoding and the trained classifier."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -229,5 +231,6 @@ def train_sentiment_model(spark: SparkSession, data_dir: str, output: str | None
     model = TR.train(rows.filter(~held_out).withColumnRenamed("star_label", "label"), "text", "label")
     model.write().overwrite().save(f"{target}/model")
     pred = TR.predict(model, rows.filter(held_out)).select("review_id", "star_label", "predicted")
-    spark.createDataFrame([TR.accuracy(pred, "star_label")]).coalesce(1).write.mode("overwrite").json(f"{target}/metrics")
+    metrics = json.dumps(TR.accuracy(pred, "star_label"))
+    spark.createDataFrame([(metrics,)], "value string").coalesce(1).write.mode("overwrite").text(f"{target}/metrics")
     return pred

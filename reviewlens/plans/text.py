@@ -184,7 +184,7 @@ def merge_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     forms = read_table(spark, data_dir, "word_forms")
-    return FE.text_features(texts(spark, data_dir), forms, row_key="_id")
+    return FE.text_features(texts(spark, data_dir), forms, row_key="_id").drop("text")
 
 
 def build_text_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
