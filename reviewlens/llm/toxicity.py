@@ -23,6 +23,7 @@ from reviewlens.runtime import fresh_path
 ORDERS = (4, 6)
 SLOT_BITS = 19
 SMOOTHING = 1.0
+TRAINING_TASKS = 8  # each returns one count per slot and class
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -87,10 +88,10 @@ def _select_features(wanted):
 
 
 def _fit_logistic(features: list[np.ndarray], label: np.ndarray, ratio: np.ndarray, strength: float,
-                  steps: int = 300) -> tuple[np.ndarray, float]:
+                  steps: int = 200) -> tuple[np.ndarray, float]:
     """Regularised logistic regression over present features, each with its ratio as value (Adam, full batches)."""
     slot = np.concatenate(features)
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
+    row = np.repeat(np.arange(len(features), dtype=np.int32), [len(f) for f in features])
     used, column = np.unique(slot, return_inverse=True)
     value = ratio[slot]
     w, first, second = (np.zeros(len(used) + 1) for _ in range(3))
@@ -106,12 +107,12 @@ def _fit_logistic(features: list[np.ndarray], label: np.ndarray, ratio: np.ndarr
     return weights, float(w[-1])
 
 
-def train_toxicity_model(labelled: DataFrame, max_features: int = 20_000, min_documents: int = 3,
+def train_toxicity_model(labelled: DataFrame, max_features: int = 2_000, min_documents: int = 3,
                          strength: float = 1e-4) -> Model:
     """Fit the classifier on rows of text and label (0 or 1). Without rows of both classes it scores all texts alike."""
     spark = labelled.sparkSession
     found, texts = np.zeros((2, 1 << SLOT_BITS), np.int64), np.zeros(2, np.int64)
-    for part in labelled.mapInArrow(_count_documents, "found binary, texts binary").toLocalIterator():
+    for part in labelled.coalesce(TRAINING_TASKS).mapInArrow(_count_documents, "found binary, texts binary").collect():
         found += np.frombuffer(part.found, np.int32).reshape(2, -1)
         texts += np.frombuffer(part.texts, np.int64)
     if not texts.all():
@@ -164,12 +165,10 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, max_rows_per_class: int = 10_000) -> DataFrame:
-    """Texts and labels to learn from: at most ``max_rows_per_class`` documents of each class, none held out."""
+def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int = 15_000) -> DataFrame:
+    """Texts and labels to learn from: at most ``max_rows`` documents, none held out, in the classes' own proportions."""
     known = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
-    picked = [known.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows_per_class)
-              for c in (0, 1)]
-    picked = picked[0].unionByName(picked[1]).select("doc_id", F.col("toxic").cast("int").alias("label"))
+    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).select("doc_id", F.col("toxic").cast("int").alias("label"))
     path = fresh_path(docs.sparkSession, "toxicity_rows")
     docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
