@@ -102,13 +102,17 @@ def export_search_index(spark: SparkSession, data_dir: str, output: str | None =
     return ST.read_search_index(spark, target)
 
 
+def save_sentiment_model(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
+    """Train a sentiment model on the archive's star labels, save it, and return its path."""
+    path = path or f"{fresh_path(spark, 'sentiment_model')}/model"
+    rows = labelled_reviews(spark, data_dir).withColumnRenamed("star_label", "label")
+    TR.train(rows, "text", "label").write().save(path)
+    return path
+
+
 def sentiment_model(spark: SparkSession, data_dir: str, path: str | None = None) -> PipelineModel:
-    """The saved sentiment model at ``path``; without a path, one is trained on the archive, saved and loaded again."""
-    if not path:
-        path = f"{fresh_path(spark, 'sentiment_model')}/model"
-        rows = labelled_reviews(spark, data_dir).withColumnRenamed("star_label", "label")
-        TR.train(rows, "text", "label").write().save(path)
-    return PipelineModel.load(path)
+    """The saved sentiment model at ``path``; without a path, one is trained on the archive first."""
+    return PipelineModel.load(path or save_sentiment_model(spark, data_dir))
 
 
 def classify_sentiment(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
