@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
 
 
 class Transducer(dict):
