@@ -81,25 +81,21 @@ def decode_schemaless(df: DataFrame, keep: Sequence[str] = ("partition", "offset
     )
 
 
-def bad_message_reason(value: Column, require_review_id: bool = True) -> Column:
-    """Why a message payload cannot be used, or null for a good one: ``null_value``, ``bad_encoding``,
-    ``not_object`` or (optionally) ``no_review_id``."""
-    text = J.utf8_text(value)
-    obj = J.json_object(text)
-    reason = (
-        F.when(value.isNull(), "null_value")
-        .when(text.isNull(), "bad_encoding")
-        .when(obj.isNull(), "not_object")
-    )
+def tag_bad_messages(df: DataFrame, value_col: str = "value", require_review_id: bool = True) -> DataFrame:
+    """Add ``reason``: why a message payload cannot be used, or null for a good one. It is ``null_value``,
+    ``bad_encoding``, ``not_object`` or (optionally) ``no_review_id``. Each payload is parsed once."""
+    reason = (F.when(F.col(value_col).isNull(), "null_value").when(F.col("_text").isNull(), "bad_encoding")
+              .when(F.col("_obj").isNull(), "not_object"))
     if require_review_id:
-        reason = reason.when(J.field_type(obj, "review_id") != "STRING", "no_review_id").when(
-            J.field_type(obj, "review_id").isNull(), "no_review_id")
-    return reason
+        reason = reason.when(F.coalesce(J.field_type(F.col("_obj"), "review_id"), F.lit("")) != "STRING", "no_review_id")
+    staged = parse_objects(df, value_col, df.columns)
+    # Out of a one-row generator, so that a filter on the reason does not parse payloads again.
+    return staged.select(*df.columns, F.inline(F.array(F.struct(reason.alias("reason")))))
 
 
 def split_bad_messages(df: DataFrame, value_col: str = "value", require_review_id: bool = True) -> tuple[DataFrame, DataFrame]:
     """Route unusable messages aside with a reason instead of stopping the stream: returns (good, bad)."""
-    tagged = df.withColumn("reason", bad_message_reason(F.col(value_col), require_review_id))
+    tagged = tag_bad_messages(df, value_col, require_review_id)
     return tagged.filter(F.col("reason").isNull()).drop("reason"), tagged.filter(F.col("reason").isNotNull())
 
 

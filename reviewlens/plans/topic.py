@@ -44,8 +44,7 @@ def decode_schemaless_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with the reason it cannot be used, or null for a good one."""
-    return messages(spark, data_dir).select("partition", "offset", "key", "value",
-                                            R.bad_message_reason(F.col("value")).alias("reason"))
+    return R.tag_bad_messages(messages(spark, data_dir).select("partition", "offset", "key", "value"))
 
 
 def split_bad_messages(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:

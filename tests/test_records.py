@@ -40,7 +40,7 @@ def test_decode_typed(spark):
 
 
 def test_bad_message_reasons(spark):
-    df = messages(spark).select("offset", R.bad_message_reason(F.col("value")).alias("r"))
+    df = R.tag_bad_messages(messages(spark)).select("offset", F.col("reason").alias("r"))
     got = {r.offset: r.r for r in df.collect()}
     assert got[0] is None and got[1] is None
     assert got[2] == "no_review_id"
