@@ -94,7 +94,7 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source
     """Judge every document and remove the lines that too many documents of its host repeat.
 
     Returns the input rows and columns, with ``text`` cleared of the removed lines, followed by the text statistics
-    (taken before removal), ``base_failed``, ``n_removed_lines``, ``n_removed_words`` and ``kept``. A document is
+    (taken before removal), ``base_failed``, ``kept``, ``n_removed_lines`` and ``n_removed_words``. A document is
     rejected if it has fewer than ``min_words`` words, if repeated three-word windows cover more than
     ``max_repeat_percent`` of its words, or if removal leaves less than ``min_left_share`` of its words.
 
@@ -102,8 +102,8 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source
     its own. Input columns that bear the name of a result column are replaced. ``docs`` needs ``doc_id``.
     """
     spark = docs.sparkSession
-    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-             "n_removed_lines", "n_removed_words", "kept"]
+    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+             "n_removed_lines", "n_removed_words"]
     docs = docs.drop(*[c for c in docs.columns if c.lower() in added or c.startswith("_")])
     root = fresh_path(spark, "quality")
     document_lines(docs, text, host).write.parquet(f"{root}/lines")
