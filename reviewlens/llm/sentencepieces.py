@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,10 @@ KNOWN_WORDS = 500_000
 
 
 class Transducer(dict):
-    """Maps a word, with its leading spaces, to its piece numbers. Words are kept for reuse up to a limit."""
+    """Maps a word, with its leading spaces, to its piece numbers as packed 32-bit integers.
+
+    Words are kept for reuse up to a limit.
+    """
 
     def __init__(self, pieces: dict[str, int], scores: dict[str, float], byte_ids: list[int], dummy_prefix: bool):
         super().__init__()
@@ -42,7 +45,7 @@ class Transducer(dict):
         self.words = re.compile(r"(?s).+" if joins_words else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
     def __reduce__(self):
-        return Transducer, (self.pieces, self.scores, self.byte_ids, self.dummy_prefix)
+        return _restore, (self.pieces, self.scores, self.byte_ids, self.dummy_prefix)
 
     @classmethod
     def compile(cls, model_file: str) -> Transducer:
@@ -101,20 +104,20 @@ class Transducer(dict):
             end -= len(last[end])
         return path[::-1]
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         cuts = [0, *(i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.neighbours), len(word)]
-        ids: list[int] = []
+        packed: list[bytes] = []
         for start, end in zip(cuts, cuts[1:]):
             part = word[start:end]
-            if part in self.pieces and len(part) == 1:
-                ids.append(self.pieces[part])
-            elif len(part) == 1:
-                ids += [self.byte_ids[b] for b in part.encode("utf-8", "replace")]
-            elif len(part) == len(word):
-                ids += self.shortest_path(part)
+            if len(part) < len(word):
+                packed.append(self[part])
+            elif len(part) > 1:
+                packed.append(array("i", self.shortest_path(part)).tobytes())
+            elif part in self.pieces:
+                packed.append(array("i", [self.pieces[part]]).tobytes())
             else:
-                ids += self[part]
-        self[word] = found = tuple(ids)
+                packed.append(array("i", [self.byte_ids[b] for b in part.encode("utf-8", "replace")]).tobytes())
+        self[word] = found = b"".join(packed)
         return found
 
     def encode(self, text: str) -> np.ndarray:
@@ -124,7 +127,7 @@ class Transducer(dict):
         if not text:
             return np.zeros(0, np.int32)
         text = (SPACE if self.dummy_prefix else "") + text.replace(" ", SPACE)
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, self.words.findall(text))), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, self.words.findall(text))), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text that piece numbers stand for; bytes that form no character become U+FFFD."""
@@ -137,6 +140,16 @@ class Transducer(dict):
         return text[1:] if self.dummy_prefix and text[:1] == " " else text
 
 
+_restored: list[tuple[tuple, Transducer]] = []
+
+
+def _restore(*model) -> Transducer:
+    """The transducer of a model sent to this process; later tasks get the same one, with the words it knows by then."""
+    if not _restored or _restored[0][0] != model:
+        _restored[:] = [(model, Transducer(*model))]
+    return _restored[0][1]
+
+
 def encode_texts(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """Replace ``text`` by ``pieces``, the piece numbers of each text.
 
