@@ -14,6 +14,9 @@ from reviewlens.runtime import fresh_path
 SPACE_CHARS = " \t\n\x0b\f\r"
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
+SAMPLE = 256
+# Share of common words from which two texts are near copies. A page with one line of its own in ten stays below it.
+COPY_SHARE = 0.85
 
 
 def split_words(text: Column) -> Column:
@@ -62,30 +65,70 @@ def with_text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
             .select(*docs.columns, F.inline(F.array(statistics))))
 
 
-def document_lines(docs: DataFrame, text: str, host: str) -> DataFrame:
-    """One row per line with words: its document's key, host and signature, its position, hash and word count.
+def with_hashed_lines(docs: DataFrame, text: str, host: str) -> DataFrame:
+    """doc_id, hashes of text and host, the ``lines`` that have words, and ``words``, a sample of the document's words.
 
-    A line is normalised to lower case with single spaces before hashing. The signature is the smallest line hash
-    of the document, which near copies share unless that very line was edited.
+    A line is normalised to lower case with single spaces before hashing. The sample holds the ``SAMPLE`` smallest
+    hashes of the different words, which is all of them for a page of usual length.
     """
     lines = F.transform(F.split(F.col(text), "\n"), lambda x, i: F.struct(
         i.alias("pos"), F.lower(F.regexp_replace(F.btrim(x, F.lit(SPACE_CHARS)), SPACES, " ")).alias("line")))
     hashed = F.transform(F.filter(lines, lambda x: x.line != ""), lambda x: F.struct(
         x.pos.alias("pos"), F.xxhash64(x.line).alias("line"),
         (F.length(x.line) - F.length(F.replace(x.line, F.lit(" "), F.lit(""))) + 1).alias("words")))
-    return (docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.xxhash64(host).alias("host"),
-                        hashed.alias("lines"))
-            .withColumn("signature", F.array_min(F.col("lines.line")))
-            .select("doc_id", "text_hash", "host", "signature", F.inline("lines")))
+    words = F.array_distinct(F.transform(split_words(F.lower(text)), lambda w: F.hash(w)))
+    return docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.xxhash64(host).alias("host"),
+                       F.slice(F.sort_array(words), 1, SAMPLE).alias("words"), hashed.alias("lines"))
 
 
-def frequent_lines(lines: DataFrame, docs: DataFrame, host: str, min_documents: int, max_share: float) -> DataFrame:
-    """Lines carried by at least ``min_documents`` distinct documents and over ``max_share`` of their host's rows."""
-    counted = (lines.groupBy("host", "line").agg(F.count_distinct("signature").alias("documents"))
-               .filter(F.col("documents") >= min_documents))
-    hosts = docs.groupBy(F.xxhash64(host).alias("host")).agg(F.count("*").alias("rows"))
-    return (counted.join(hosts, "host").filter(F.col("documents") > max_share * F.col("rows"))
-            .select("host", "line"))
+def near_copies(samples: DataFrame, root: str) -> DataFrame:
+    """Map texts to the smallest text_hash among the near copies found for them; texts without one are left out.
+
+    ``samples`` has text_hash (unique) and ``words``. Texts meet where four of their smallest word hashes agree, in any
+    of eight classes of words. Each is compared with the first text it meets there, so the work grows with the number
+    of texts however many copies one has.
+    """
+    spark = samples.sparkSession
+    keys = samples.select("text_hash", F.explode(F.array(*[
+        F.when(F.exists("words", lambda w: F.pmod(w, F.lit(8)) == i),
+               F.xxhash64(F.lit(i), F.slice(F.filter("words", lambda w: F.pmod(w, F.lit(8)) == i), 1, 4)))
+        for i in range(8)])).alias("key")).filter("key is not null")
+    (keys.groupBy("key").agg(F.min("text_hash").alias("first"), F.count("*").alias("n")).filter("n > 1")
+     .select("key", "first").write.parquet(f"{root}/firsts"))
+    (keys.join(spark.read.parquet(f"{root}/firsts"), "key").filter("text_hash != first")
+     .select("text_hash", "first").distinct().write.parquet(f"{root}/pairs"))
+    union = F.slice(F.sort_array(F.array_union("words", "first_words")), 1, SAMPLE)
+    shared = F.size(F.array_intersect(F.array_intersect("words", "first_words"), union))
+    return (spark.read.parquet(f"{root}/pairs").join(samples, "text_hash")
+            .join(samples.select(F.col("text_hash").alias("first"), F.col("words").alias("first_words")), "first")
+            .filter(shared >= COPY_SHARE * F.size(union))
+            .groupBy("text_hash").agg(F.min("first").alias("copy_of")))
+
+
+def frequent_lines(hashed: DataFrame, root: str, min_documents: int, max_share: float) -> DataFrame:
+    """Lines carried by at least ``min_documents`` distinct documents and over ``max_share`` of their host's rows.
+
+    Equal texts are one document, and so are near copies. These are looked for only among the carriers of lines that
+    would be frequent without them.
+    """
+    spark = hashed.sparkSession
+    hosts = hashed.groupBy("host").agg(F.count("*").alias("rows"))
+
+    def frequent(carriers: DataFrame, document: str) -> DataFrame:
+        return (carriers.groupBy("host", "line").agg(F.count_distinct(document).alias("documents"))
+                .filter(F.col("documents") >= min_documents).join(hosts, "host")
+                .filter(F.col("documents") > max_share * F.col("rows")).select("host", "line"))
+
+    lines = hashed.select("text_hash", "host", F.inline("lines")).select("text_hash", "host", "line")
+    frequent(lines, "text_hash").write.parquet(f"{root}/candidates")
+    (lines.join(spark.read.parquet(f"{root}/candidates"), ["host", "line"]).distinct()
+     .write.parquet(f"{root}/carriers"))
+    carriers = spark.read.parquet(f"{root}/carriers")
+    (hashed.select("text_hash", "words").join(carriers.select("text_hash").distinct(), "text_hash", "left_semi")
+     .groupBy("text_hash").agg(F.first("words").alias("words")).write.parquet(f"{root}/samples"))
+    near_copies(spark.read.parquet(f"{root}/samples"), root).write.parquet(f"{root}/copies")
+    return frequent(carriers.join(spark.read.parquet(f"{root}/copies"), "text_hash", "left")
+                    .withColumn("document", F.coalesce("copy_of", "text_hash")), "document")
 
 
 def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source", min_words: int = 50,
@@ -106,11 +149,12 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source
              "n_removed_lines", "n_removed_words"]
     docs = docs.drop(*[c for c in docs.columns if c.lower() in added or c.startswith("_")])
     root = fresh_path(spark, "quality")
-    document_lines(docs, text, host).write.parquet(f"{root}/lines")
-    lines = spark.read.parquet(f"{root}/lines")
+    with_hashed_lines(docs, text, host).write.parquet(f"{root}/hashed")
+    hashed = spark.read.parquet(f"{root}/hashed")
     # Written out so that Spark knows the size: a small table is broadcast, a large one joined by a shuffle.
-    frequent_lines(lines, docs, host, min_documents, max_share).write.parquet(f"{root}/frequent")
-    removed = (lines.join(spark.read.parquet(f"{root}/frequent"), ["host", "line"])
+    frequent_lines(hashed, root, min_documents, max_share).write.parquet(f"{root}/frequent")
+    removed = (hashed.select("doc_id", "text_hash", "host", F.inline("lines"))
+               .join(spark.read.parquet(f"{root}/frequent"), ["host", "line"])
                .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
                .agg(F.collect_set(F.struct("pos", "words")).alias("_removed")))
     judged = (with_text_statistics(docs, text).withColumn("_text_hash", F.xxhash64(text))

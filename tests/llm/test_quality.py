@@ -36,6 +36,13 @@ def test_boilerplate_goes_and_depleted_documents_are_rejected(spark):
     assert not rows[30].base_failed and not rows[30].kept
 
 
+def test_template_around_short_bodies_goes(spark):
+    template = [prose(100 + i, 10) for i in range(10)]
+    texts = ["\n".join([*template[:5], prose(i, 10), *template[5:]]) for i in range(10)]
+    rows = apply_quality_rules(documents(spark, texts)).collect()
+    assert all(r.text == prose(r.doc_id, 10) and r.n_removed_lines == 10 and not r.kept for r in rows)
+
+
 def test_copies_do_not_condemn_themselves(spark):
     page = "\n".join(prose(i, 12) for i in range(12))
     edited = [page.replace(f"w{(3 * 7919 + i * i) % 5000}", f"new{i}", 1) for i in range(12)]
