@@ -151,7 +151,7 @@ def deobfuscate(text: str) -> Rewriting | None:
 
 
 def find_personal_data(text: str | None) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
-    """Plain identifiers of a text, and the further ones that only its rewritten form shows."""
+    """Plain identifiers of a text, and those that only its rewritten form shows, or shows in full length."""
     text = text or ""
     plain = find_identifiers(text)
     new = deobfuscate(text)
@@ -159,7 +159,7 @@ def find_personal_data(text: str | None) -> tuple[list[tuple[int, int, str]], li
     if new and any(new.edits):
         for start, kind, end in find_identifiers(new.text):
             start, end = new.source_span(start, end)
-            if not any(start < e and s < end for s, _, e in plain):
+            if not any(k == kind and s <= start and end <= e for s, k, e in plain):
                 more.append((start, kind, end))
     return plain, more
 

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from reviewlens.llm.pii import KINDS, detect_personal_data, find_identifiers, find_personal_data, luhn_valid
+from reviewlens.llm.pii import KINDS, detect_personal_data, find_identifiers, find_personal_data, luhn_valid, redact
 from tests.llm.conftest import documents
 
 PATTERNS = {
@@ -47,6 +47,18 @@ def test_disguised_identifiers(text, kind, part):
     assert [(KINDS[k], text[s:e]) for s, k, e in plain + more if KINDS[k] == kind] == [(kind, part)]
 
 
+# Invented identifiers, made up for the test, of which a plain search finds only a part.
+@pytest.mark.parametrize("text, redacted", [
+    ("to jаne@example.org now", "to <email> now"),  # Cyrillic а
+    ("to jane@example.cоm now", "to <email> now"),  # Cyrillic о
+    ("call +49 30 1234567 eight nine now", "call <phone> now"),
+])
+def test_partly_disguised_identifiers_go_whole(text, redacted):
+    plain, more = find_personal_data(text)
+    assert len(plain) == len(more) == 1
+    assert redact(text, plain + more) == redacted
+
+
 @pytest.mark.parametrize("text", ["We met at noon. Dot said one two three.", "look at this.now", "nine one one, at four at the dot", "два слова в тексте"])
 def test_prose_is_left_alone(text):
     assert find_personal_data(text) == ([], [])
