@@ -48,7 +48,28 @@ _DIGIT_WORD = "|".join(SPELLED)
 _SPELLED_RUN = re.compile(rf"(?<![A-Za-z0-9])(?:{_DIGIT_WORD}|[0-9]++)(?:[\s.-]++(?:{_DIGIT_WORD}|dot|[0-9]++))"
                           r"{3,}+(?![A-Za-z0-9])", re.IGNORECASE)
 _SPELLED_WORD = re.compile(rf"{_DIGIT_WORD}|\s*+\bdot\b\s*+", re.IGNORECASE)
-_WRITTEN = re.compile(rf"\bdot\b|[\[({{<]\s*+(?:at|@|\.)\s*+[\])}}>]|\b(?:{_DIGIT_WORD})\b", re.IGNORECASE)
+_WRITTEN = re.compile(rf"\bdot\b|\bat\s++[a-z0-9-]++\.[a-z]|[\[({{<]\s*+(?:at|@|\.)\s*+[\])}}>]|\b(?:{_DIGIT_WORD})\b", re.IGNORECASE)
+
+TOP_DOMAINS = frozenset("""
+    com org net edu gov mil int info biz name pro mobi app dev xyz online site shop store tech cloud blog email asia
+    ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf
+    cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg
+    gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn
+    kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na
+    nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh
+    si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve
+    vg vi vn vu wf ws ye yt za zm zw""".split())
+# Words that lead to a web site, as in "more at example.com", and name no mailbox.
+_LEADS = frozenset("us him her them it more available found look out online website is are and or".split())
+
+
+def is_written_address(local: str, domain: str) -> bool:
+    """Whether ``local`` at ``domain``, with ordinary dots, is an address and not prose like "look at this.now"."""
+    top = domain.rpartition(".")[2]
+    if not top.isalpha() or len(top) < 2 or not (top.islower() or domain.isupper()):
+        return False  # a time, or a new sentence without a space before it
+    marked = any(c in "._0123456789" for c in local) and any(c.isalpha() for c in local)
+    return marked or top.lower() in TOP_DOMAINS and local.lower() not in _LEADS
 
 
 def luhn_valid(digits: str) -> bool:
@@ -136,10 +157,11 @@ def deobfuscate(text: str) -> Rewriting | None:
         start, end = m.span("at")
         dots = [(d.start(), d.end(), ".") for part in ((m.start(), start), (end, m.end()))
                 for d in _DOT_SIGN.finditer(new.text, *part)]
-        if end - start > 1 and (dots or m["at"].strip().lower() != "at"):
+        if end - start > 1:
+            if not dots and m["at"].strip().lower() == "at" and not is_written_address(
+                    new.text[m.start():start], new.text[end:m.end()]):
+                continue
             dots.append((start, end, "@"))
-        elif end - start > 1:
-            continue  # "look at this.now" is prose
         changes += sorted(dots)
     new.apply(changes)
     changes = []

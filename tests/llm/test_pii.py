@@ -37,6 +37,9 @@ def test_plain_identifiers_equal_the_patterns(text):
 @pytest.mark.parametrize("text, kind, part", [
     ("mail jane.doe (at) example (dot) org now", "email", "jane.doe (at) example (dot) org"),
     ("mail jane at example dot org now", "email", "jane at example dot org"),
+    ("mail jane.doe at example.com now", "email", "jane.doe at example.com"),
+    ("mail jane at example.com.", "email", "jane at example.com"),
+    ("mail jane_7 at example.museum now", "email", "jane_7 at example.museum"),
     ("mail jаne@exаmple.org now", "email", "jаne@exаmple.org"),  # Cyrillic а
     ("ＪＡＮＥ＠ＥＸＡＭＰＬＥ．ＯＲＧ", "email", "ＪＡＮＥ＠ＥＸＡＭＰＬＥ．ＯＲＧ"),
     ("host ten dot 192 dot 168 dot 0 dot one up", "ip", "192 dot 168 dot 0 dot one"),
@@ -59,7 +62,7 @@ def test_partly_disguised_identifiers_go_whole(text, redacted):
     assert redact(text, plain + more) == redacted
 
 
-@pytest.mark.parametrize("text", ["We met at noon. Dot said one two three.", "look at this.now", "nine one one, at four at the dot", "два слова в тексте"])
+@pytest.mark.parametrize("text", ["We met at noon. Dot said one two three.", "look at this.now", "more at example.com", "In 2019 at home.The end at 10.30", "nine one one, at four at the dot", "два слова в тексте"])
 def test_prose_is_left_alone(text):
     assert find_personal_data(text) == ([], [])
 
