@@ -13,6 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.llm.simhash import group_near_duplicates
+from reviewlens.runtime import fresh_path
+
 SPACE_CHARS = " \t\n\x0b\f\r"
 SPACES = r"[\x20\x09-\x0D]+"
 RESULT = "group int, bin int, slot int, place int, doc_id long, piece int, first_word int, n_words int, text string"
@@ -145,6 +148,16 @@ def pack_documents(docs: DataFrame, text: str = "text", source: str = "source",
             .mapInArrow(_pack_groups(capacity), RESULT))
 
 
+def with_clusters(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``cluster``, the near-duplicate group of each row; without doc_id, rows of equal text form a cluster."""
+    path = fresh_path(docs.sparkSession, "clusters")
+    (group_near_duplicates(docs, text).filter("doc_id is not null")
+     .groupBy(F.col("doc_id").alias("_id")).agg(F.min("component_id").alias("_component")).write.parquet(path))
+    return (docs.join(docs.sparkSession.read.parquet(path), F.col("doc_id") == F.col("_id"), "left")
+            .select(*docs.columns, F.coalesce("_component", F.xxhash64(F.lower(text))).alias("cluster")))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("text")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source")
+    return pack_documents(with_clusters(docs), cluster="cluster").drop("text")

@@ -1,6 +1,6 @@
 from collections import defaultdict
 
-from reviewlens.llm.packing import pack_documents
+from reviewlens.llm.packing import pack_documents, packed_sequences, with_clusters
 from tests.llm.conftest import documents
 
 
@@ -36,7 +36,17 @@ def test_the_tightest_bin_is_chosen(spark):
     assert sorted(sorted(r.n_words for r in b) for b in found.values()) == [[3, 7], [4, 6]]
 
 
+def test_near_copies_of_different_sources_are_kept_apart(spark, scratch):
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words), " ".join([*words[:200], "edited", *words[201:]]), " ".join(f"x{i}" for i in range(400))]
+    rows = [(i, t, f"s{i}") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    found = bins_of(packed_sequences(spark, scratch).collect())
+    assert len(found) == 2 and not any({0, 1} <= {r.doc_id for r in b} for b in found.values())
+
+
 def test_odd_rows(spark, odd, empty):
+    assert with_clusters(odd).drop("cluster").exceptAll(odd).count() == 0 and with_clusters(odd).count() == odd.count()
     rows = pack_documents(odd).collect()
     assert sum(r.n_words for r in rows) == sum(len((r.text or "").split()) for r in odd.collect())
     assert sum(r.doc_id is None for r in rows) == 1
