@@ -1,6 +1,6 @@
 """Column transforms on hand-written cases, including odd rows (null, empty, blank, emoji, CJK)."""
 
-from conftest import one_col
+from tests.conftest import one_col
 
 from reviewlens.functions import text as X
 from reviewlens.functions import tokens as K
