@@ -14,9 +14,9 @@ from reviewlens.runtime import fresh_path
 SPACE_CHARS = " \t\n\x0b\f\r"
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-SAMPLE = 256
-# Share of common words from which two texts are near copies. A page with one line of its own in ten stays below it.
-COPY_SHARE = 0.85
+SAMPLE = 64  # different words by which two texts are compared
+# Share of common words from which two texts say the same. One changed word in a line of five leaves two thirds.
+COPY_SHARE = 0.6
 
 
 def split_words(text: Column) -> Column:
@@ -51,42 +51,49 @@ def count_repeated_words(words: Column) -> Column:
 def with_text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words (all long) to each row."""
     body = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(body, "\n"), lambda x: F.btrim(x, F.lit(SPACE_CHARS)) != "")
+    full = F.filter(F.split(body, "\n"), lambda x: F.btrim(x, F.lit(SPACE_CHARS)) != "")
     statistics = F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.when(body.rlike(f"[{SYMBOLS}]"), F.length(body) - F.length(F.translate(body, SYMBOLS, "")))
         .otherwise(0).cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        (F.size("_full") - F.size(F.array_distinct("_full"))).cast("long").alias("n_dup_lines"),
         count_repeated_words(F.col("_words")).alias("n_repeat_words"))
     # Out of a one-row generator: a later filter on the statistics then sees their values, instead of being pushed
     # below, where it would split the text anew for every word.
-    return (docs.withColumns({"_words": split_words(F.col(text)), "_lines": lines})
+    return (docs.withColumns({"_words": split_words(F.col(text)), "_full": full})
             .select(*docs.columns, F.inline(F.array(statistics))))
 
 
-def with_hashed_lines(docs: DataFrame, text: str, host: str) -> DataFrame:
-    """doc_id, hashes of text and host, the ``lines`` that have words, and ``words``, a sample of the document's words.
+def normal_lines(text: Column) -> Column:
+    """The lines of a text in lower case, with single spaces between words and none at the ends."""
+    spaced = F.translate(F.lower(text), SPACE_CHARS.replace("\n", ""), " " * (len(SPACE_CHARS) - 1))
+    return F.transform(F.split(F.when(spaced.contains("  "), F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced), "\n"),
+                       lambda x: F.btrim(x, F.lit(" ")))
 
-    A line is normalised to lower case with single spaces before hashing. The sample holds the ``SAMPLE`` smallest
-    hashes of the different words, which is all of them for a page of usual length.
+
+def lines_of_hosts(lines: DataFrame) -> DataFrame:
+    """One row per host with the array of its lines.
+
+    A line in over a fixed share of a host's rows leaves room for few others, so the arrays stay short at any size:
+    with a limit of 2%, at most 50 times the lines that a row has on average.
     """
-    lines = F.transform(F.split(F.col(text), "\n"), lambda x, i: F.struct(
-        i.alias("pos"), F.lower(F.regexp_replace(F.btrim(x, F.lit(SPACE_CHARS)), SPACES, " ")).alias("line")))
-    hashed = F.transform(F.filter(lines, lambda x: x.line != ""), lambda x: F.struct(
-        x.pos.alias("pos"), F.xxhash64(x.line).alias("line"),
-        (F.length(x.line) - F.length(F.replace(x.line, F.lit(" "), F.lit(""))) + 1).alias("words")))
-    words = F.array_distinct(F.transform(split_words(F.lower(text)), lambda w: F.hash(w)))
-    return docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.xxhash64(host).alias("host"),
-                       F.slice(F.sort_array(words), 1, SAMPLE).alias("words"), hashed.alias("lines"))
+    return lines.groupBy(F.col("host").alias("_host")).agg(F.collect_list("line").alias("_frequent"))
+
+
+def with_lines_met(docs: DataFrame, lines: DataFrame, text: str, host: str) -> DataFrame:
+    """Add ``_lines``, the normal lines of each text, and ``_met``, the hashes of those that ``lines`` has for its host."""
+    return (docs.join(lines_of_hosts(lines), F.xxhash64(host) == F.col("_host"), "left")
+            .withColumn("_lines", F.when(F.col("_frequent").isNotNull(), normal_lines(F.col(text))))
+            .withColumn("_met", F.array_intersect(F.transform("_lines", lambda x: F.xxhash64(x)), "_frequent")))
 
 
 def near_copies(samples: DataFrame, root: str) -> DataFrame:
     """Map texts to the smallest text_hash among the near copies found for them; texts without one are left out.
 
-    ``samples`` has text_hash (unique) and ``words``. Texts meet where four of their smallest word hashes agree, in any
-    of eight classes of words. Each is compared with the first text it meets there, so the work grows with the number
-    of texts however many copies one has.
+    ``samples`` has text_hash (unique) and ``words``. Texts meet where their smallest word hashes agree, in any of eight
+    classes of words. Each is compared with the first text it meets there, so the work grows with the number of texts
+    however many copies one has.
     """
     spark = samples.sparkSession
     keys = samples.select("text_hash", F.explode(F.array(*[
@@ -105,30 +112,36 @@ def near_copies(samples: DataFrame, root: str) -> DataFrame:
             .groupBy("text_hash").agg(F.min("first").alias("copy_of")))
 
 
-def frequent_lines(hashed: DataFrame, root: str, min_documents: int, max_share: float) -> DataFrame:
+def frequent_lines(docs: DataFrame, root: str, text: str, host: str, min_documents: int, max_share: float) -> DataFrame:
     """Lines carried by at least ``min_documents`` distinct documents and over ``max_share`` of their host's rows.
 
-    Equal texts are one document, and so are near copies. These are looked for only among the carriers of lines that
-    would be frequent without them.
+    Equal texts are one document. So are edited copies of a page: with the lines taken out that are frequent among
+    different texts, what is left of them is nothing or mostly the same words. Pages that share a template, however
+    long, differ in what is left.
     """
-    spark = hashed.sparkSession
-    hosts = hashed.groupBy("host").agg(F.count("*").alias("rows"))
+    spark = docs.sparkSession
+    hosts = docs.groupBy(F.xxhash64(host).alias("host")).agg(F.count("*").alias("rows"))
 
     def frequent(carriers: DataFrame, document: str) -> DataFrame:
         return (carriers.groupBy("host", "line").agg(F.count_distinct(document).alias("documents"))
                 .filter(F.col("documents") >= min_documents).join(hosts, "host")
                 .filter(F.col("documents") > max_share * F.col("rows")).select("host", "line"))
 
-    lines = hashed.select("text_hash", "host", F.inline("lines")).select("text_hash", "host", "line")
-    frequent(lines, "text_hash").write.parquet(f"{root}/candidates")
-    (lines.join(spark.read.parquet(f"{root}/candidates"), ["host", "line"]).distinct()
+    lines = docs.select(F.xxhash64(text).alias("text_hash"), F.xxhash64(host).alias("host"), F.explode(normal_lines(F.col(text))).alias("line"))
+    (frequent(lines.filter("line != ''").withColumn("line", F.xxhash64("line")), "text_hash")
+     .write.parquet(f"{root}/candidates"))
+    own = F.filter("_lines", lambda x: ~F.array_contains("_met", F.xxhash64(x)) & (x != ""))
+    words = F.array_distinct(F.flatten(F.transform(own, lambda x: F.transform(F.split(x, " "), lambda w: F.hash(w)))))
+    (with_lines_met(docs, spark.read.parquet(f"{root}/candidates"), text, host).filter(F.size("_met") > 0)
+     .select(F.xxhash64(text).alias("text_hash"), F.xxhash64(host).alias("host"), F.col("_met").alias("lines"),
+             F.slice(F.sort_array(words), 1, SAMPLE).alias("words"))
+     .groupBy("text_hash", "host").agg(F.first("lines").alias("lines"), F.first("words").alias("words"))
      .write.parquet(f"{root}/carriers"))
     carriers = spark.read.parquet(f"{root}/carriers")
-    (hashed.select("text_hash", "words").join(carriers.select("text_hash").distinct(), "text_hash", "left_semi")
-     .groupBy("text_hash").agg(F.first("words").alias("words")).write.parquet(f"{root}/samples"))
-    near_copies(spark.read.parquet(f"{root}/samples"), root).write.parquet(f"{root}/copies")
+    near_copies(carriers.filter(F.size("words") > 0).select("text_hash", "words").dropDuplicates(["text_hash"]), root).write.parquet(f"{root}/copies")
+    document = F.when(F.size("words") > 0, F.coalesce("copy_of", "text_hash")).otherwise(0)
     return frequent(carriers.join(spark.read.parquet(f"{root}/copies"), "text_hash", "left")
-                    .withColumn("document", F.coalesce("copy_of", "text_hash")), "document")
+                    .select("host", F.explode("lines").alias("line"), document.alias("document")), "document")
 
 
 def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source", min_words: int = 50,
@@ -142,27 +155,20 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source
     ``max_repeat_percent`` of its words, or if removal leaves less than ``min_left_share`` of its words.
 
     Null and empty texts have no words and are rejected. Repeated rows get equal verdicts. A null host is a host of
-    its own. Input columns that bear the name of a result column are replaced. ``docs`` needs ``doc_id``.
+    its own. Input columns that bear the name of a result column are replaced.
     """
     spark = docs.sparkSession
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
              "n_removed_lines", "n_removed_words"]
     docs = docs.drop(*[c for c in docs.columns if c.lower() in added or c.startswith("_")])
     root = fresh_path(spark, "quality")
-    with_hashed_lines(docs, text, host).write.parquet(f"{root}/hashed")
-    hashed = spark.read.parquet(f"{root}/hashed")
     # Written out so that Spark knows the size: a small table is broadcast, a large one joined by a shuffle.
-    frequent_lines(hashed, root, min_documents, max_share).write.parquet(f"{root}/frequent")
-    removed = (hashed.select("doc_id", "text_hash", "host", F.inline("lines"))
-               .join(spark.read.parquet(f"{root}/frequent"), ["host", "line"])
-               .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-               .agg(F.collect_set(F.struct("pos", "words")).alias("_removed")))
-    judged = (with_text_statistics(docs, text).withColumn("_text_hash", F.xxhash64(text))
-              .join(removed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left"))
-    body = F.split(F.col(text), "\n")
-    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(body) - 1), F.col("_removed.pos")),
-                       lambda i: F.get(body, i))
-    gone = F.aggregate("_removed", F.lit(0), lambda n, x: n + x.words)
+    frequent_lines(docs, root, text, host, min_documents, max_share).write.parquet(f"{root}/frequent")
+    met = with_lines_met(docs, spark.read.parquet(f"{root}/frequent"), text, host)
+    removed = F.filter("_lines", lambda x: F.array_contains("_met", F.xxhash64(x)))
+    left = F.filter(F.split(F.col(text), "\n"), lambda x, i: ~F.array_contains("_met", F.xxhash64(F.get("_lines", i))))
+    judged = with_text_statistics(met.withColumn("_removed", F.when(F.size("_met") > 0, removed)).drop("_frequent", "_host"), text)
+    gone = F.aggregate("_removed", F.lit(0), lambda n, x: n + F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1)
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return (judged.withColumns({
