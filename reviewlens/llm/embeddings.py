@@ -11,7 +11,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,39 +134,21 @@ def _search_units(size: int, threshold: float):
     return run
 
 
-def link_similar_vectors(vectors: DataFrame, vector: str = "embedding", threshold: float = 0.9, probes: int = 4,
-                         cell_rows: int = 500, max_cells: int = 4_096, max_unit: int = 4_000) -> DataFrame:
-    """Link all vectors (by vec_id) whose cosine is at least ``threshold``.
+def probes_for(cells: int) -> int:
+    """Cells that each vector enters. Vectors at cosine 0.9 then share one in over 99% of cases, at any number of cells."""
+    return min(cells, max(4, round(cells ** 0.25)))
 
-    Returns vec_id, n_links (vectors linked directly), component_id (smallest vec_id reachable over links, itself
-    included) and kept (vec_id is component_id). Every link reported has an exact cosine of at least the threshold. A
-    pair is missed if its vectors share none of their ``probes`` nearest cells, or, rarely, if the estimate errs by
-    over four standard errors. The cells are fitted on a sample of at most 20,000 vectors; all vectors are indexed.
 
-    Equal vectors are searched once and counted as often as they occur. A cell with more than ``max_unit`` different
-    vectors is searched in parts, pair by pair. Vectors that are null, empty, zero, of another length than the
-    sample's first, or that hold a null or non-finite number link with nothing. Repeated rows are vectors of their
-    own with one vec_id. Rows without vec_id link with nothing. Other columns are ignored.
-    """
-    spark = vectors.sparkSession
-    root = fresh_path(spark, "similar_vectors")
-    good = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists(vector, lambda x: x != 0)
-    rows = vectors.select("vec_id", F.when(good & F.col("vec_id").isNotNull(), F.col(vector)).alias("vector"))
-    sample = (rows.filter("vector is not null").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE)
-              .select("vector").toArrow()["vector"].combine_chunks())
-    alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
-    if not len(sample):
-        return alone
-    size = len(sample[0])
-    sample = sample.filter(pc.equal(pc.list_value_length(sample), size))
-    keyed = rows.withColumn("key", F.when(F.size("vector") == size, F.xxhash64("vector")))
-    keyed.filter("key is not null").groupBy("key").agg(
-        F.min("vec_id").alias("node"), F.count("*").alias("weight"), F.first("vector").alias("vector")
-    ).write.parquet(f"{root}/classes")
+def _search_length(rows: DataFrame, size: int, root: str, threshold: float, probes: int | None, cell_rows: int, max_cells: int,
+                   max_unit: int) -> DataFrame:
+    """key, n_links and component_id of the different vectors among ``rows``, all of one ``size``."""
+    spark = rows.sparkSession
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
+    rows.groupBy("key").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"), F.first("vector").alias("vector")
+                            ).write.parquet(f"{root}/classes")
     classes = spark.read.parquet(f"{root}/classes")
     cells = min(max_cells, max(1, classes.count() // cell_rows), len(sample))
-    probes = min(probes, cells)
+    probes = min(probes or probes_for(cells), cells)
     centres = spark.sparkContext.broadcast(fit_centres(unit_rows(sample, size), cells))
     # Cells with many vectors are dealt into parts; every pair of parts is a unit of search.
     assigned = T.StructType([*classes.schema.fields, T.StructField("cells", T.ArrayType(T.IntegerType()))])
@@ -185,10 +166,37 @@ def link_similar_vectors(vectors: DataFrame, vector: str = "embedding", threshol
     links = spark.read.parquet(f"{root}/links")
     found = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-    (classes.select("key", "node", "weight").join(counts, "node", "left").join(found, "node", "left")
-     .select("key", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
-             F.coalesce("component", "node").alias("component_id")).write.parquet(f"{root}/result"))
-    return (keyed.select("vec_id", "key").join(spark.read.parquet(f"{root}/result"), "key", "left")
+    return (classes.select("key", "node", "weight").join(counts, "node", "left").join(found, "node", "left")
+            .select("key", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
+                    F.coalesce("component", "node").alias("component_id")))
+
+
+def link_similar_vectors(vectors: DataFrame, vector: str = "embedding", threshold: float = 0.9, probes: int | None = None,
+                         cell_rows: int = 500, max_cells: int = 16_384, max_unit: int = 4_000) -> DataFrame:
+    """Link all vectors (by vec_id) whose cosine is at least ``threshold``.
+
+    Returns vec_id, n_links (vectors linked directly), component_id (smallest vec_id reachable over links, itself
+    included) and kept (vec_id is component_id). Every link reported has an exact cosine of at least the threshold. A
+    pair is missed if its vectors share none of their ``probes`` nearest cells, or, rarely, if the estimate errs by
+    over four standard errors. The cells are fitted on a sample of at most 20,000 vectors; all vectors are indexed.
+
+    Vectors of different lengths never link; each length is searched by itself. Equal vectors are searched once and
+    counted as often as they occur. A cell with more than ``max_unit`` different vectors is searched in parts, pair by
+    pair. Vectors that are null, empty, zero, or that hold a null or non-finite number link with nothing. Repeated rows
+    are vectors of their own with one vec_id. Rows without vec_id link with nothing. Other columns are ignored.
+    """
+    spark = vectors.sparkSession
+    root = fresh_path(spark, "similar_vectors")
+    good = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists(vector, lambda x: x != 0)
+    rows = vectors.select("vec_id", F.when(good & F.col("vec_id").isNotNull(), F.col(vector)).alias("vector"))
+    keyed = rows.withColumn("key", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
+    searched = keyed.filter("key is not null")
+    lengths = [r[0] for r in searched.select(F.size("vector")).distinct().collect()]
+    for size in lengths:
+        (_search_length(searched.filter(F.size("vector") == size), size, f"{root}/{size}", threshold, probes, cell_rows, max_cells, max_unit)
+         .write.parquet(f"{root}/result/length={size}"))
+    result = spark.read.parquet(f"{root}/result") if lengths else spark.createDataFrame([], "key long, n_links long, component_id long")
+    return (keyed.select("vec_id", "key").join(result, "key", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))

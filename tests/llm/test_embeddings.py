@@ -1,6 +1,6 @@
 import numpy as np
 
-from reviewlens.llm.embeddings import Codes, link_similar_vectors, rotation
+from reviewlens.llm.embeddings import Codes, fit_centres, link_similar_vectors, probes_for, rotation
 
 
 def table(spark, rows):
@@ -20,6 +20,25 @@ def test_recall_and_exactness(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def test_pairs_at_the_threshold_meet_in_any_number_of_cells():
+    """Evenly spread vectors, the hardest case for an index, each with a partner at a cosine of exactly 0.9."""
+    rng = np.random.default_rng(6)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    sample, left, other = (unit(rng.normal(size=(n, 64))) for n in (20_000, 2_000, 2_000))
+    right = 0.9 * left + np.sqrt(1 - 0.81) * unit(other - (other * left).sum(axis=1, keepdims=True) * left)
+    for cells in (20, 400, 4_096, 16_384):
+        centres, probes = fit_centres(sample, cells, steps=2), probes_for(cells)
+        a, b = (np.argpartition(-rows @ centres.T, probes)[:, :probes] for rows in (left, right))
+        assert (a[:, :, None] == b[:, None, :]).any(axis=(1, 2)).mean() > 0.97
+
+
+def test_lengths_are_searched_apart(spark):
+    rows = [(0, [3.0, 4.0]), *((i, [1.0, float(i % 3), 2.0]) for i in range(1, 40)), (40, [6.0, 8.0])]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in link_similar_vectors(table(spark, rows), threshold=0.99).collect()}
+    assert found[0] == found[40] == (1, 0)
+    assert all(found[i] == (12, 3 if i % 3 == 0 else i % 3) for i in range(1, 40))
+
+
 def test_estimates_are_unbiased_and_bounded():
     rng = np.random.default_rng(2)
     rows = rng.normal(size=(2000, 64))
