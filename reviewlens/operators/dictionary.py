@@ -1,19 +1,22 @@
-"""Dictionary lookups over token arrays.
+"""Dictionary lookups over token arrays, at three sizes with equal results.
 
-Lexicons and word-form dictionaries are small and fixed. Up to ``max_inline`` entries, a dictionary is
-read once on the driver and embedded in the plan as a literal map, so every lookup is a narrow,
-code-generated projection with no shuffle. A larger dictionary is joined instead: tokens are exploded with
-their positions, joined to the dictionary (broadcast only while its row count is under a bound), and
-regrouped in order per row.
+Up to ``max_inline`` entries, a dictionary is embedded in the plan as a literal map, so a lookup is a narrow,
+code-generated projection. A larger one, up to a number of bytes that is checked first, goes to every executor once and
+is looked up in whole Arrow batches. Both work in streams and need no shuffle. Beyond that bound the tokens are exploded,
+joined to the dictionary and regrouped in order, which needs a key for each row.
+
+Keys are compared exactly. Where a key repeats, its smallest value counts.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_INLINE = 20_000
-MAX_BROADCAST = 2_000_000
+MAX_SHIPPED_BYTES = 256 << 20
 
 
 def load_inline(dictionary: DataFrame, key: str, value: str, max_inline: int = MAX_INLINE) -> dict | None:
@@ -90,29 +93,57 @@ class InlineDictionary:
         return F.try_element_at(F.element_at(self._table, bucket), key)
 
 
-def lookup_tokens_joined(
-    df: DataFrame,
-    row_key: str,
-    tokens_col: str,
-    out_col: str,
-    dictionary: DataFrame,
-    key: str,
-    value: str,
-    keep_unknown: bool = True,
-) -> DataFrame:
-    """Join path for a large dictionary: one entry per token of ``tokens_col``, in order, from the
-    dictionary or (``keep_unknown``) the token itself. ``row_key`` must identify rows."""
-    entries = dictionary.select(F.col(key).alias("_tok"), F.col(value).alias("_val")).dropDuplicates(["_tok"])
-    if entries.count() <= MAX_BROADCAST:
-        entries = F.broadcast(entries)
-    exploded = df.select(row_key, F.posexplode(tokens_col).alias("_pos", "_tok"))
-    joined = exploded.join(entries, "_tok", "left")
-    val = F.coalesce("_val", "_tok") if keep_unknown else F.col("_val")
-    regrouped = joined.groupBy(row_key).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("_pos"), val.alias("v")))).alias("_pairs"))
-    result = regrouped.select(row_key, F.transform("_pairs", lambda p: p["v"]).alias(out_col))
-    base = df.drop(out_col) if out_col in df.columns else df
-    out = base.join(result, row_key, "left")
-    return out.withColumn(out_col, F.when(F.col(tokens_col).isNull(), F.lit(None))
-                          .when(F.size(tokens_col) == 0, F.array().cast("array<string>"))
-                          .otherwise(F.col(out_col)))
+class ShippedDictionary:
+    """A dictionary that every executor holds, looked up for all tokens of an Arrow batch at once."""
+
+    def __init__(self, entries: pa.Table, value_type: str, spark):
+        keys, values = entries["k"].combine_chunks(), entries["v"].combine_chunks()
+        self._held = spark.sparkContext.broadcast((keys, values))
+        self.value_type = value_type
+
+    @classmethod
+    def load(cls, dictionary: DataFrame, key: str, value: str, value_type: str,
+             max_bytes: int = MAX_SHIPPED_BYTES) -> "ShippedDictionary | None":
+        """Read a dictionary whose keys and values take at most ``max_bytes``, else return None."""
+        entries = _entries(dictionary, key, value, value_type)
+        size = entries.agg(F.sum(F.octet_length("k") + F.coalesce(F.octet_length(F.col("v").cast("string")), F.lit(0)) + 16)).first()[0]
+        return None if (size or 0) > max_bytes else cls(entries.toArrow(), value_type, dictionary.sparkSession)
+
+    def values(self, tokens: Column) -> Column:
+        """The value of each token of an array, in order; null for a token that the dictionary lacks."""
+        held = self._held
+
+        def look_up(lists: pa.Array) -> pa.Array:
+            keys, values = held.value
+            lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+            found = values.take(pc.index_in(lists.flatten().cast(keys.type), value_set=keys))
+            ends = pa.array([0, *lengths.cumsum().tolist()], pa.int32())
+            return pa.ListArray.from_arrays(ends, found, mask=lists.is_null())
+
+        return F.arrow_udf(look_up, f"array<{self.value_type}>")(tokens)
+
+
+def _entries(dictionary: DataFrame, key: str, value: str, value_type: str) -> DataFrame:
+    """Each key ``k`` once, with its smallest value ``v``."""
+    return (dictionary.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("k"))
+            .agg(F.min(F.col(value).cast(value_type)).alias("v")))
+
+
+def look_up_tokens(df: DataFrame, tokens_col: str, out_col: str, dictionary: DataFrame, key: str, value: str, value_type: str,
+                   row_key: str | None = None, max_bytes: int = MAX_SHIPPED_BYTES) -> DataFrame:
+    """Add ``out_col``: the dictionary's value for each token of ``tokens_col``, in order, null for unknown ones.
+
+    For dictionaries too large for the plan. One of over ``max_bytes`` is joined and needs ``row_key``, a column whose
+    value identifies a row; a stream cannot use it.
+    """
+    shipped = ShippedDictionary.load(dictionary, key, value, value_type, max_bytes)
+    if shipped is not None:
+        return df.withColumn(out_col, shipped.values(F.col(tokens_col)))
+    if row_key is None:
+        raise ValueError(f"a dictionary of over {max_bytes} bytes is joined on tokens and needs row_key")
+    entries = _entries(dictionary, key, value, value_type)
+    looked_up = (df.select(row_key, F.posexplode(tokens_col).alias("_pos", "k")).join(entries, "k", "left")
+                 .groupBy(row_key).agg(F.sort_array(F.collect_list(F.struct("_pos", "v"))).alias("_pairs"))
+                 .select(row_key, F.col("_pairs.v").alias(out_col)))
+    none = F.when(F.col(tokens_col).isNotNull(), F.array().cast(f"array<{value_type}>"))
+    return df.drop(out_col).join(looked_up, row_key, "left").withColumn(out_col, F.coalesce(out_col, none))

@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from reviewlens.functions import text as X
 from reviewlens.functions import tokens as K
 from reviewlens.functions.stemmer import stem_word
-from reviewlens.operators.dictionary import MAX_INLINE, InlineDictionary, lookup_tokens_joined
+from reviewlens.operators.dictionary import MAX_INLINE, InlineDictionary, look_up_tokens
 from reviewlens.runtime import fresh_path
 
 
@@ -18,15 +18,14 @@ def lemmatize(df: DataFrame, tokens_col: str, out_col: str, word_forms: DataFram
     """One lemma per token, in order: the dictionary form of a known word, else the token unchanged.
 
     ``word_forms`` has columns ``word`` and ``lemma``. A dictionary of up to ``max_inline`` words is embedded
-    in the plan; a larger one is joined on exploded tokens and needs ``row_key``.
+    in the plan; a larger one goes to every executor, and only a very large one is joined, which needs ``row_key``.
     """
     inline = InlineDictionary.load(word_forms, "word", "lemma", "string", max_inline)
     if inline is not None:
         lemmas = F.transform(F.col(tokens_col), lambda t: F.coalesce(inline.get(t), t))
         return df.withColumn(out_col, lemmas)
-    if row_key is None:
-        raise ValueError("a dictionary this large is joined on tokens and needs row_key")
-    return lookup_tokens_joined(df, row_key, tokens_col, out_col, word_forms, "word", "lemma", keep_unknown=True)
+    known = look_up_tokens(df, tokens_col, "_lemmas", word_forms, "word", "lemma", "string", row_key)
+    return known.withColumn(out_col, F.zip_with("_lemmas", tokens_col, lambda lemma, t: F.coalesce(lemma, t))).drop("_lemmas")
 
 
 def text_features(df: DataFrame, word_forms: DataFrame, text_col: str = "text", row_key: str | None = None) -> DataFrame:
@@ -104,7 +103,7 @@ def stem_vs_lemma(df: DataFrame, word_forms: DataFrame, text_col: str = "text")
     if inline is not None:
         with_lemma = counts.withColumn("lemma", F.coalesce(inline.get(F.col("word")), F.col("word")))
     else:
-        forms = word_forms.select("word", "lemma").dropDuplicates(["word"])
+        forms = word_forms.groupBy("word").agg(F.min("lemma").alias("lemma"))
         with_lemma = counts.join(forms, "word", "left").withColumn("lemma", F.coalesce("lemma", "word"))
     stems = with_lemma.withColumn("stem", stem_word(F.col("word")))
     return stems.filter(F.col("stem") != F.col("lemma")).select("word", "stem", "lemma", F.col("frequency").cast("bigint"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import clean_default
 from reviewlens.functions.tokens import tokenize_punct
-from reviewlens.operators.dictionary import MAX_INLINE, InlineDictionary, lookup_tokens_joined
+from reviewlens.operators.dictionary import MAX_INLINE, MAX_SHIPPED_BYTES, InlineDictionary, look_up_tokens
 
 NEGATORS = ("not", "no", "never")
 NORMALIZER = 15
@@ -66,11 +66,13 @@ def lexicon_sentiment(
     label_col: str = "sentiment_label",
     row_key: str | None = None,
     max_inline: int = MAX_INLINE,
+    max_bytes: int = MAX_SHIPPED_BYTES,
 ) -> DataFrame:
-    """Add the lexicon score and label of ``text_col`` to every row.
+    """Add the lexicon score and label of ``text_col`` to every row, of a table or a stream.
 
-    ``lexicon`` has columns ``term`` and ``valence``. Up to ``max_inline`` terms it is embedded in the plan;
-    a larger lexicon is joined on exploded tokens, which needs a ``row_key`` identifying rows.
+    ``lexicon`` has columns ``term`` and ``valence``. Up to ``max_inline`` terms it is embedded in the plan; a larger
+    one goes to every executor once. Only a lexicon of over ``max_bytes`` is joined, which needs a ``row_key``
+    identifying rows. The results are the same.
     """
     if lexicon is None:
         raise ValueError("a lexicon DataFrame with term and valence is required")
@@ -83,10 +85,8 @@ def lexicon_sentiment(
         total = valence_sum(F.col(tokens), inline)
         out = out.withColumn(score_col, score_from_sum(total))
     else:
-        if row_key is None:
-            raise ValueError("a lexicon this large is joined on tokens and needs row_key")
         vals = "_lex_vals"
-        out = lookup_tokens_joined(out, row_key, tokens, vals, lexicon, "term", "valence", keep_unknown=False)
+        out = look_up_tokens(out, tokens, vals, lexicon, "term", "valence", "int", row_key, max_bytes)
         signed = F.zip_with(F.col(vals), _negation_signs(F.col(tokens)),
                             lambda v, s: F.coalesce(v, F.lit(0)).cast("bigint") * s)
         total = F.aggregate(signed, F.lit(0).cast("bigint"), lambda a, x: a + x)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators.sentiment import lexicon_sentiment
+from reviewlens.streaming.jobs import run_to_end, stream_enrich
 
 # A small made-up lexicon for the test.
 LEXICON = {"good": 2, "great": 3, "bad": -2, "rude": -2, "café": 1}
@@ -33,11 +34,12 @@ def brute_force(text):
     return score, "positive" if score >= 0.05 else "negative" if score <= -0.05 else "neutral"
 
 
-@pytest.mark.parametrize("max_inline", [20_000, 2])
-def test_matches_brute_force(spark, max_inline):
-    lex = spark.createDataFrame(list(LEXICON.items()), "term string, valence int")
+@pytest.mark.parametrize("sizes", [{}, {"max_inline": 2}, {"max_inline": 2, "max_bytes": 2}], ids=["in the plan", "shipped", "joined"])
+def test_matches_brute_force(spark, sizes):
+    lex = spark.createDataFrame([*LEXICON.items(), ("good", 4), (None, 1)], "term string, valence int")  # the smaller value counts
     df = spark.createDataFrame([(str(i), t) for i, t in enumerate(TEXTS)], "id string, text string")
-    out = {r.id: r for r in lexicon_sentiment(df, "text", lex, row_key="id", max_inline=max_inline).collect()}
+    out = {r.id: r for r in lexicon_sentiment(df, "text", lex, row_key="id", **sizes).collect()}
+    assert len(out) == len(TEXTS)
     for i, t in enumerate(TEXTS):
         score, label = brute_force(t)
         got = out[str(i)]
@@ -50,3 +52,17 @@ def test_case_does_not_matter(spark):
     df = spark.createDataFrame([("a", "Great but RUDE"), ("b", "great but rude")], "id string, text string")
     rows = lexicon_sentiment(df, "text", lex).select("sentiment_score").collect()
     assert rows[0][0] == rows[1][0]
+
+
+def test_large_lexicon_scores_alike_in_batch_and_stream(spark, scratch):
+    """200,000 made-up terms beside the known ones."""
+    small = spark.createDataFrame(list(LEXICON.items()), "term string, valence int")
+    large = small.unionByName(spark.range(200_000).selectExpr("concat('zz', id) AS term", "4 AS valence"))
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(TEXTS)], "id string, text string").repartition(3)
+    rows = lambda scored: sorted((r.id, r.sentiment_score, r.sentiment_label) for r in scored.collect())
+    expected = rows(lexicon_sentiment(df, "text", small))
+    assert rows(lexicon_sentiment(df, "text", large)) == expected
+    df.write.parquet(f"{scratch}/in")
+    stream = lexicon_sentiment(spark.readStream.schema(df.schema).parquet(f"{scratch}/in"), "text", large)
+    run_to_end(stream_enrich(stream, f"{scratch}/out", f"{scratch}/checkpoint"))
+    assert rows(spark.read.parquet(f"{scratch}/out")) == expected
