@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reviewlens.functions.text import emoji_count, is_blank, text_length
 
 
-#: Ranges in which :func:`describe_numeric` counts values before it orders any.
-RANGES = 10_000
+#: Values that one task puts in order for a quartile.
+ORDERED_ROWS = 1_000_000
+#: Inverse of the share of rows by which an approximate percentile may miss its place.
+ACCURACY = 10_000
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -24,44 +28,88 @@ def table_shape(df: DataFrame) -> DataFrame:
     )
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+class Place(NamedTuple):
+    """A place in the order of a column's values, and what is known of the value there."""
+    column: str
+    place: int  # from 0
+    low: float | None = None  # the value is above this one
+    high: float | None = None  # and below this one
+    before: int = 0  # values up to ``low``
+    rows: int = 0  # values between the two
+
+    def held(self) -> Column:
+        """The column's value where it may be the one, else null."""
+        x = F.col(self.column).cast("double")
+        inside = x.isNotNull()
+        inside = inside if self.low is None else inside & (x > self.low)
+        return F.when(inside if self.high is None else inside & (x < self.high), x)
+
+
+def _narrow(df: DataFrame, wanted: list[Place], known: dict[tuple[str, int], float]) -> list[Place]:
+    """Find each value, or leave under a thousandth of the rows it may be in, with two aggregations over all of them.
+
+    Approximate percentiles a little below and above the place become the new bounds, so their distance follows the
+    number of values and not their size: an outlier changes nothing. A value that many rows share is found at once.
+    """
+    shares = [(w.place - w.before + 0.5) / w.rows for w in wanted]
+    margin = 2 / ACCURACY
+    bounds = df.agg(*[F.percentile_approx(w.held(), [max(0.0, at - margin), min(1.0, at + margin)], ACCURACY).alias(str(i))
+                      for i, (w, at) in enumerate(zip(wanted, shares))]).first()
+    x = [F.col(w.column).cast("double") for w in wanted]
+    counts = df.agg(*[F.struct(*[F.count_if(test).alias(name) for name, test in (
+        ("below_low", c < low), ("upto_low", c <= low), ("below_high", c < high), ("upto_high", c <= high))]).alias(str(i))
+        for i, (c, (low, high)) in enumerate(zip(x, bounds))]).first()
+    left = []
+    for w, (low, high), n in zip(wanted, bounds, counts):
+        if n.below_low <= w.place < n.upto_low:
+            known[w.column, w.place] = low
+        elif n.below_high <= w.place < n.upto_high:
+            known[w.column, w.place] = high
+        else:
+            left.append(w._replace(low=low, high=high, before=n.upto_low, rows=n.below_high - n.upto_low))
+    return left
+
+
+def values_at(df: DataFrame, places: dict[str, set[int]], counts: dict[str, int], ordered_rows: int = ORDERED_ROWS) -> dict[tuple[str, int], float]:
+    """The exact values at some places (from 0) in the order of each column, which has ``counts`` non-null values.
+
+    No column is sorted: what may be the value is narrowed down until at most ``ordered_rows`` rows are left, and these
+    are put in order.
+    """
+    known: dict[tuple[str, int], float] = {}
+    wanted = [Place(c, place, rows=counts[c]) for c, some in places.items() for place in sorted(some)]
+    while wide := [w for w in wanted if w.rows > ordered_rows]:
+        wanted = [w for w in wanted if w.rows <= ordered_rows] + _narrow(df, wide, known)
+    if wanted:
+        held = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(w.place - w.before).alias("place"), w.held().alias("x")) for i, w in enumerate(wanted)])
+        counted = df.select(F.inline(F.filter(held, lambda s: s["x"].isNotNull()))).groupBy("i", "place", "x").agg(F.count("*").alias("n"))
+        upto = F.sum("n").over(Window.partitionBy("i").orderBy("x"))
+        for r in counted.withColumn("upto", upto).filter("place < upto and place >= upto - n").select("i", "x").collect():
+            known[wanted[r.i].column, wanted[r.i].place] = r.x
+    return known
+
+
+def describe_numeric(df: DataFrame, cols: Sequence[str], ordered_rows: int = ORDERED_ROWS) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per numeric column.
 
-    Quartiles are exact. Near-unique columns have as many distinct values as rows, so values are first counted in
-    ``RANGES`` equal ranges between minimum and maximum; only the ranges that hold a wanted order statistic are then
-    ordered, each by itself.
+    Quartiles are exact; :func:`values_at` finds them without sorting a column, since a near-unique one has as many
+    values as rows. Each step brings back one row, however long the table is.
     """
-    values = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols])))
-    stats = values.groupBy("column_name").agg(
-        F.count("x").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev"),
-        F.min("x").alias("min"), F.max("x").alias("max"))
-    position = F.least(F.lit(RANGES - 1), F.floor((F.col("x") - F.col("min")) / F.col("width")))
-    ranged = (values.filter("x is not null")
-              .join(F.broadcast(stats.select("column_name", "min", ((F.col("max") - F.col("min")) / RANGES).alias("width"))),
-                    "column_name")
-              .select("column_name", "x", F.when(F.col("width") > 0, position).otherwise(0).cast("int").alias("range")))
-    # One row per value, so a value that most rows share is counted before it is ordered.
-    counted = ranged.groupBy("column_name", "range", "x").agg(F.count("*").alias("n"))
-    sizes = ranged.groupBy("column_name", "range").agg(F.count("*").alias("rows"))
-    earlier = F.coalesce(F.sum("rows").over(
-        Window.partitionBy("column_name").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    quartile = F.explode(F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75)])).alias("q")
-    wanted = (sizes.select("column_name", "range", "rows", earlier.alias("before"))
-              .join(stats.select("column_name", "count"), "column_name").select("*", quartile)
-              .withColumn("place", F.col("q") * (F.col("count") - 1))
-              .filter("ceil(place) >= before and floor(place) < before + rows"))
-    upto = F.sum("n").over(Window.partitionBy("column_name", "range", "q").orderBy("x"))
-    ordered = counted.join(F.broadcast(wanted), ["column_name", "range"]).withColumn("end", F.col("before") + upto)
-    inside = lambda place: (place >= F.col("end") - F.col("n")) & (place < F.col("end"))
-    low, high = F.floor("place"), F.ceil("place")
-    found = ordered.groupBy("column_name", "q", "place").agg(
-        F.max(F.when(inside(low), F.col("x"))).alias("low"), F.max(F.when(inside(high), F.col("x"))).alias("high"))
-    share = F.col("place") - F.floor("place")
-    quartiles = (found.withColumn("v", F.col("low") * (1 - share) + F.col("high") * share).groupBy("column_name").agg(
-        *[F.max(F.when(F.col("q") == q, F.col("v"))).alias(name) for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]))
-    return stats.join(quartiles, "column_name", "left").select(
-        "column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max")
+    stats = df.agg(*[F.struct(F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),
+                              F.min(x).alias("min"), F.max(x).alias("max")).alias(c)
+                     for c in cols for x in [F.col(c).cast("double")]]).first().asDict()
+    counts = {c: s["count"] for c, s in stats.items()}
+    quartiles = {c: [q * (n - 1) for q in (0.25, 0.5, 0.75)] if n else [] for c, n in counts.items()}
+    known = values_at(df, {c: {f(q) for q in some for f in (math.floor, math.ceil)} for c, some in quartiles.items()}, counts, ordered_rows)
+
+    def between(c: str, place: float) -> float:
+        low, high, part = known[c, math.floor(place)], known[c, math.ceil(place)], place % 1
+        return low if low == high else low * (1 - part) + high * part
+
+    rows = [(c, s["count"], s["mean"], s["stddev"], s["min"], *([between(c, q) for q in quartiles[c]] or [None] * 3), s["max"])
+            for c, s in stats.items()]
+    return df.sparkSession.createDataFrame(rows, "column_name string, count long, mean double, stddev double, min double, "
+                                                 "p25 double, p50 double, p75 double, max double")
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:

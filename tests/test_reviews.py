@@ -145,13 +145,22 @@ def test_streams_read_a_table_that_is_a_folder(spark, sf001):
     assert bad.select(whole).subtract(messages.select(whole)).count() == 0
 
 
-def test_describe_numeric_quartiles(spark):
-    values = [float(i * i % 1013) for i in range(500)] + [7.0] * 300
-    row = PR.describe_numeric(spark.createDataFrame([(v,) for v in values] + [(None,)], "x double"), ["x"]).first()
-    ordered = sorted(values)
-    at = lambda q: ordered[int(q)] + (q % 1) * (ordered[min(int(q) + 1, 799)] - ordered[int(q)])
-    assert (row["count"], row["min"], row["max"]) == (800, ordered[0], ordered[-1])
-    assert [row.p25, row.p50, row.p75] == pytest.approx([at(0.25 * 799), at(0.5 * 799), at(0.75 * 799)])
+@pytest.mark.parametrize("ordered_rows", [1_000_000, 20])
+def test_describe_numeric_quartiles(spark, ordered_rows):
+    """Also with few rows to order at once, one far outlier, and columns where one or two values fill most rows."""
+    columns = {"spread": [float(i * i % 1013) for i in range(500)] + [7.0] * 300, "outlier": [i / 7 for i in range(799)] + [1e300],
+               "halves": [1.0] * 400 + [2.0] * 400, "sparse": [3.5, None, None, -1.0] + [None] * 796, "none": [None] * 800}
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns))
+    for row in PR.describe_numeric(df, list(columns), ordered_rows).collect():
+        ordered = sorted(v for v in columns[row.column_name] if v is not None)
+        last = len(ordered) - 1
+        at = lambda q: ordered[int(q)] + (q % 1) * (ordered[min(int(q) + 1, last)] - ordered[int(q)])
+        assert row["count"] == len(ordered)
+        if ordered:
+            assert (row["min"], row["max"]) == (ordered[0], ordered[-1])
+            assert [row.p25, row.p50, row.p75] == pytest.approx([at(0.25 * last), at(0.5 * last), at(0.75 * last)])
+        else:
+            assert (row["min"], row.p25, row.p50, row.p75, row["max"], row["mean"]) == (None,) * 6
 
 
 def test_length_histogram_bins_by_whole_numbers(spark):
