@@ -52,6 +52,54 @@ def mask_slots(probes: DataFrame, id_col: str = "probe_id", text_col: str = "tex
                       F.when(F.col("p") + 1 < F.size("t"), right).alias("right"))
 
 
+def best_words(contexts: DataFrame, near: DataFrame, k: int, path: str) -> DataFrame:
+    """The ``k`` best words of each context (left, right), with their count ``n`` and the ``total`` of all words.
+
+    ``near`` has for each word and side the tokens beside it and how often (side, word, token, n). A context's score is
+    the sum over its two words. Their lists are read from the most frequent token on, and only as far as a token further
+    down could still get among the best: the sum of both lists' last counts bounds it. So a context beside a word with
+    millions of neighbours meets few of them. An empty word has no list. Each step is written below ``path``.
+    """
+    spark = near.sparkSession
+    down = Window.partitionBy("side", "word").orderBy(F.desc("n"), "token")
+    near.withColumn("place", F.row_number().over(down)).write.parquet(f"{path}/lists")
+    contexts.write.parquet(f"{path}/open=0")
+    lists, step, depth = spark.read.parquet(f"{path}/lists"), 0, 4 * k
+    sums = near.groupBy("side", "word").agg(F.sum("n").alias("sum"))
+    both = (("left", "a"), ("right", "b"))
+
+    def beside(side: str, *columns: Column | str) -> DataFrame:
+        return lists.filter(F.col("side") == side).select(F.col("word").alias(side), *columns)
+
+    while True:
+        waiting = spark.read.parquet(f"{path}/open={step}")
+        met = [waiting.join(beside(side, "token", "place").filter(F.col("place") <= depth), side).select("left", "right", "token")
+               for side, _ in both]
+        scored, bound = met[0].union(met[1]).distinct(), waiting
+        for side, name in both:
+            scored = scored.join(beside(side, "token", F.col("n").alias(name)), [side, "token"], "left")
+            bound = bound.join(beside(side, F.col("n").alias(name), "place").filter(F.col("place") == depth).drop("place"), side, "left")
+        both_counts = F.coalesce("a", F.lit(0)) + F.coalesce("b", F.lit(0))
+        order = Window.partitionBy("left", "right").orderBy(F.desc("n"), "token")
+        best = (scored.select("left", "right", "token", both_counts.alias("n"))
+                .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).drop("rank"))
+        least = best.groupBy("left", "right").agg(F.when(F.count("*") == k, F.min("n")).alias("least"))
+        # No token further down can pass a least count above the bound; a bound of 0 means that both lists are over.
+        done = (F.col("bound") == 0) | F.coalesce(F.col("least") > F.col("bound"), F.lit(False))
+        (bound.select("left", "right", both_counts.alias("bound")).join(least, ["left", "right"], "left")
+         .select("left", "right", done.alias("done")).write.parquet(f"{path}/seen={step}"))
+        seen = spark.read.parquet(f"{path}/seen={step}")
+        found = best.join(seen.filter("done"), ["left", "right"], "left_semi")
+        for side, name in both:
+            found = found.join(sums.filter(F.col("side") == side).select(F.col("word").alias(side), F.col("sum").alias(name)), side, "left")
+        found.select("left", "right", "token", "n", both_counts.alias("total")).write.parquet(f"{path}/best/step={step}")
+        rest = seen.filter("not done").drop("done")
+        if rest.isEmpty():
+            return spark.read.parquet(f"{path}/best").drop("step")
+        step, depth = step + 1, 8 * depth
+        rest.write.parquet(f"{path}/open={step}")
+
+
 def fill_mask(probes: DataFrame, corpus_tokens: DataFrame, k: int = 5, id_col: str = "probe_id",
               text_col: str = "text", tokens_col: str = "tokens") -> DataFrame:
     """Rank candidate words for each ``[MASK]`` slot from corpus neighbour counts.
@@ -61,37 +109,35 @@ def fill_mask(probes: DataFrame, corpus_tokens: DataFrame, k: int = 5, id_col: s
     normalized within the slot and the top ``k`` kept. Only word tokens are candidates.
 
     Slots are first reduced to their distinct contexts and word pairs to those beside a context's word. A context is
-    ranked once, however many slots share it, and only its ``k`` best words are joined back.
+    ranked once, however many slots share it, by :func:`best_words`, and only its ``k`` best words are joined back.
     """
     path = fresh_path(probes.sparkSession, "fill_mask")
     mask_slots(probes, id_col, text_col).write.parquet(f"{path}/slots")
     slots = probes.sparkSession.read.parquet(f"{path}/slots")
-    contexts = slots.select("left", "right").distinct()
+    edge = lambda side: F.coalesce(side, F.lit(""))
+    contexts = slots.select(edge("left").alias("left"), edge("right").alias("right")).distinct()
     words = corpus_tokens.select(F.filter(F.col(tokens_col), lambda t: t.rlike(r"^[\p{L}\p{N}_']+$")).alias("t"))
     # Each word with the one before and after it; an edge of the text is an empty neighbour.
     pairs = words.select(F.explode(F.arrays_zip(F.concat(F.array(F.lit("")), "t").alias("w1"),
                                                 F.concat("t", F.array(F.lit(""))).alias("w2"))).alias("z")).select("z.*")
     beside = contexts.select(F.explode(F.array(
         F.struct(F.lit("left").alias("side"), F.col("left").alias("word")),
-        F.struct(F.lit("right").alias("side"), F.col("right").alias("word")))).alias("c")).select("c.*").distinct()
+        F.struct(F.lit("right").alias("side"), F.col("right").alias("word")))).alias("c")).select("c.*").filter("word <> ''").distinct()
     sides = F.explode(F.array(
         F.struct(F.lit("left").alias("side"), F.col("w1").alias("word"), F.col("w2").alias("token")),
         F.struct(F.lit("right").alias("side"), F.col("w2").alias("word"), F.col("w1").alias("token"))))
     (pairs.groupBy("w1", "w2").agg(F.count("*").alias("n")).select(sides.alias("p"), "n").select("p.*", "n")
      .filter("token <> ''").join(beside, ["side", "word"]).write.parquet(f"{path}/pairs"))
     near = probes.sparkSession.read.parquet(f"{path}/pairs")
-    after = contexts.join(near.filter("side = 'left'"), F.col("left") == F.col("word")).select("left", "right", "token", "n")
-    before = contexts.join(near.filter("side = 'right'"), F.col("right") == F.col("word")).select("left", "right", "token", "n")
+    best = best_words(contexts.filter("left <> '' or right <> ''"), near, k, path)
     frequent = (words.select(F.explode("t").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
                 .orderBy(F.desc("n"), "token").limit(k).withColumn("bare", F.lit(True)))
-    bare = (contexts.filter("left is null and right is null").withColumn("bare", F.lit(True))
-            .join(F.broadcast(frequent), "bare").drop("bare"))
-    scored = after.unionByName(before).unionByName(bare).groupBy("left", "right", "token").agg(F.sum("n").alias("n"))
-    context = Window.partitionBy("left", "right")
-    ranked = scored.select("left", "right", "token", (F.col("n") / F.sum("n").over(context)).alias("score"),
-                           F.row_number().over(context.orderBy(F.desc("n"), "token")).alias("rank")).filter(F.col("rank") <= k)
-    best = ranked.select(F.col("left").alias("_l"), F.col("right").alias("_r"), "rank", "token", "score")
-    return slots.join(best, F.col("left").eqNullSafe(F.col("_l")) & F.col("right").eqNullSafe(F.col("_r"))).select(
+    bare = (contexts.filter("left = '' and right = ''").withColumn("bare", F.lit(True))
+            .join(F.broadcast(frequent), "bare").drop("bare").withColumn("total", F.sum("n").over(Window.partitionBy())))  # k rows
+    rank = F.row_number().over(Window.partitionBy("left", "right").orderBy(F.desc("n"), "token"))
+    ranked = best.unionByName(bare).select(F.col("left").alias("_l"), F.col("right").alias("_r"), rank.alias("rank"), "token",
+                                           (F.col("n") / F.col("total")).alias("score"))
+    return slots.join(ranked, (edge("left") == F.col("_l")) & (edge("right") == F.col("_r"))).select(
         id_col, "mask_index", F.col("rank").cast("int"), "token", "score")
 
 

@@ -1,7 +1,9 @@
 """Reports over the archive and the topic, against values worked out by hand or in plain Python."""
 
 import datetime as dt
+import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -175,6 +177,26 @@ def test_fill_mask_with_neighbouring_masks(spark):
     assert best == {(1, 0): "very", (1, 1): "very", (2, 0): "food", (2, 1): "food", (3, 0): "good"}
 
 
+def test_fill_mask_equals_brute_force(spark):
+    """A made-up corpus in which one word has hundreds of neighbours, most of them equally frequent."""
+    rng = random.Random(8)
+    texts = [["the" if rng.random() < 0.3 else f"w{int(rng.random() ** 3 * 300)}" for _ in range(12)] for _ in range(400)]
+    pairs = Counter(p for t in texts for p in zip(t, t[1:]))
+    sides = [(rng.choice(["the", "w1", "w250", "unseen"]), rng.choice(["the", "w2", "w299", None])) for _ in range(60)]
+    probes = [(i, f"{left} [MASK] {right or ''}") for i, (left, right) in enumerate(sides)]
+    found = {}
+    for r in sorted(M.fill_mask(spark.createDataFrame(probes, "probe_id long, text string"),
+                                spark.createDataFrame([(t,) for t in texts], "tokens array<string>"), k=2).collect(), key=lambda r: r["rank"]):
+        found.setdefault(r.probe_id, []).append((r.token, round(r.score, 9)))
+    for i, (left, right) in enumerate(sides):
+        score = Counter()
+        for (a, b), n in pairs.items():
+            score[b] += n * (a == left)
+            score[a] += n * (b == right)
+        best = sorted((w for w in score if score[w]), key=lambda w: (-score[w], w))[:2]
+        assert found.get(i, []) == [(w, round(score[w] / score.total(), 9)) for w in best]
+
+
 def test_tags_of_contractions(spark):
     forms = spark.createDataFrame([("n't", "PART"), ("'s", "AUX"), ("do", "AUX")], "word string, tag string")
     rows = M.tag_tokens(spark.createDataFrame([(1, "Don't. It's [mask]")], "probe_id long, text string"), forms).orderBy("position").collect()
