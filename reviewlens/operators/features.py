@@ -133,3 +133,15 @@ def vocabulary(df: DataFrame, tokens_col: str, min_count: int = 5, max_size: int
     )
     share = F.lit(1.0) - F.col("_covered") / F.lit(float(total)) if total else F.lit(None).cast("double")
     return ranked.select("token", "rank", "tf", "df", share.cast("double").alias("oov_share"))
+
+
+def frequent_tokens(df: DataFrame, tokens_col: str, k: int = 100, tracked: int = 1_000_000) -> DataFrame:
+    """The ``k`` most frequent tokens and their approximate counts, without counting the whole vocabulary.
+
+    Every task keeps a sketch of at most ``tracked`` tokens and only sketches are shuffled. Counts are exact while there
+    are no more different tokens than that; beyond it they are off by at most about 4 in ``tracked`` of all occurrences,
+    far below 1% of the count of any frequent word.
+    """
+    sketch = F.expr(f"approx_top_k(token, {int(k)}, {int(tracked)})").alias("top")
+    return (df.select(F.explode(tokens_col).alias("token")).filter("token is not null").agg(sketch)
+            .select(F.inline("top").alias("token", "approx_count")))

@@ -234,11 +234,5 @@ def vocabulary_stats(spark: SparkSession, data_dir: str, min_count: int = 5, max
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent cleaned tokens with their counts.
-
-    Counting is a hash aggregate with partial aggregation, so each task ships one row per distinct token; the
-    top ``k`` is then taken without a global sort. The counts are exact, well inside the allowed error.
-    """
-    df = _per_review(spark, data_dir, tokens=cleaned_tokens())
-    counts = df.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("approx_count"))
-    return counts.orderBy(F.desc("approx_count"), F.asc("token")).limit(k)
+    """The ``k`` most frequent cleaned tokens with their approximate counts."""
+    return FE.frequent_tokens(_per_review(spark, data_dir, tokens=cleaned_tokens()), "tokens", k)

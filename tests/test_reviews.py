@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlens.operators import features as FE
 from reviewlens.operators import inference as M
 from reviewlens.operators import profiling as PR
 from reviewlens.operators import reports as RP
@@ -197,6 +198,19 @@ def test_fill_mask_equals_brute_force(spark):
         assert found.get(i, []) == [(w, round(score[w] / score.total(), 9)) for w in best]
 
 
+@pytest.mark.parametrize("tracked", [1_000_000, 2_000])
+def test_frequent_tokens(spark, tracked):
+    """Made-up tokens: 30 frequent ones among 20,000 that occur once."""
+    exact = {f"top{i}": 3_000 - 60 * i for i in range(30)}
+    tokens = [t for t, n in exact.items() for _ in range(n)] + [f"rare{i}" for i in range(20_000)]
+    random.Random(1).shuffle(tokens)
+    df = spark.createDataFrame([(tokens[i::40],) for i in range(40)] + [(None,), ([None],)], "t array<string>").repartition(4)
+    found = {r.token: r.approx_count for r in FE.frequent_tokens(df, "t", 20, tracked).collect()}
+    error = 0 if tracked > 20_030 else 4 * len(tokens) / tracked
+    assert len(found) == 20 and all(abs(n - exact[t]) <= error for t, n in found.items())
+    assert {t for t, n in exact.items() if n > exact["top19"] + 2 * error} <= set(found)
+
+
 def test_tags_of_contractions(spark):
     forms = spark.createDataFrame([("n't", "PART"), ("'s", "AUX"), ("do", "AUX")], "word string, tag string")
     rows = M.tag_tokens(spark.createDataFrame([(1, "Don't. It's [mask]")], "probe_id long, text string"), forms).orderBy("position").collect()
