@@ -63,8 +63,8 @@ def model_evaluation(latest: DataFrame, reviews: DataFrame) -> DataFrame:
     return out.withColumn("f1", f1).select("model", "class", "support", "predicted", "correct", "precision", "recall", "f1")
 
 
-def late_flags(messages: DataFrame, block: int = 1 << 20) -> DataFrame:
-    """Flag messages whose time is before the greatest time among smaller offsets of the same partition.
+def latest_before(messages: DataFrame, out_col: str, block: int = 1 << 20) -> DataFrame:
+    """Add the greatest time among the smaller offsets of each message's partition, null for the first.
 
     A topic partition can hold a large share of all messages, so the running maximum is not one window over
     a whole partition. Offsets are cut into blocks of ``block``: the maximum time of every earlier block
@@ -78,9 +78,13 @@ def late_flags(messages: DataFrame, block: int = 1 << 20) -> DataFrame:
     inner = F.max("timestamp").over(
         Window.partitionBy("partition", "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1))
     with_inner = m.withColumn("_inner", inner).join(carry, ["partition", "_block"], "left")
-    before = F.greatest(F.col("_inner"), F.col("_carry"))
-    return with_inner.withColumn("is_late", F.coalesce(F.col("timestamp") < before, F.lit(False))).drop(
-        "_block", "_inner", "_carry")
+    return with_inner.withColumn(out_col, F.greatest("_inner", "_carry")).drop("_block", "_inner", "_carry")
+
+
+def late_flags(messages: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """Flag messages whose time is before the greatest time among smaller offsets of the same partition."""
+    return latest_before(messages, "_before", block).withColumn(
+        "is_late", F.coalesce(F.col("timestamp") < F.col("_before"), F.lit(False))).drop("_before")
 
 
 def topic_partition_summary(messages: DataFrame) -> DataFrame:

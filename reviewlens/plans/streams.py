@@ -15,6 +15,7 @@ from reviewlens.sources.files import LINE_SCHEMA
 from reviewlens.sources.tables import read_table
 from reviewlens.sources.topics import MESSAGE_SCHEMA
 from reviewlens.streaming import jobs as J
+from reviewlens.streaming import trend as TD
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
@@ -85,3 +86,10 @@ def sentiment_trend_store(spark: SparkSession, messages: DataFrame, lexicon: Dat
     trend = J.sentiment_trend(messages, lexicon)
     J.run_to_end(J.stream_sentiment_trend(trend, f"{base}/store", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/store")
+
+
+def correct_trend_for_late_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Daily sentiment as published live, and corrected by the messages that came after their day had closed."""
+    base = _folders(spark, "corrected_trend", root)
+    J.run_to_end(TD.follow_trend(topic_stream(spark, data_dir), read_table(spark, data_dir, "lexicon"), f"{base}/trend", f"{base}/checkpoint"))
+    return TD.corrected_trend(spark, f"{base}/trend")

@@ -15,6 +15,14 @@ def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
         f"{target.rstrip('/')}/batch_id={batch_id}")
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet folder of a store, or no rows if nothing was written to it yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def replace_table(df: DataFrame, target: str) -> None:
     """Write a table, replacing the previous one."""
     df.write.mode("overwrite").parquet(target)

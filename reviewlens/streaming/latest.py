@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.functions.json import REVIEW_DDL
 from reviewlens.operators import records as R
-from reviewlens.sources.stores import write_batch
+from reviewlens.sources.stores import read_written, write_batch
 
 ORDER = ["timestamp", "partition", "offset"]
 ROW_DDL = f"{REVIEW_DDL}, partition int, offset bigint, timestamp timestamp"
@@ -59,7 +59,7 @@ class LatestStore:
 
     def version(self) -> Version:
         """The state that the last finished compaction left."""
-        log = self._table("log", LOG_DDL).orderBy(F.desc("version")).first()
+        log = read_written(self.spark, f"{self.root}/log", LOG_DDL).orderBy(F.desc("version")).first()
         return Version(*log) if log else Version(0, -1, [None] * self.buckets)
 
     def read(self) -> DataFrame:
@@ -70,17 +70,10 @@ class LatestStore:
         quiet = self._kept(now, [b for b in range(len(now.folders)) if b not in changed])
         return quiet.unionByName(self._merged(now, added, changed)) if changed else quiet
 
-    def _table(self, name: str, schema: str) -> DataFrame:
-        """A folder of the store, or no rows if nothing was written to it yet."""
-        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-        if not folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-
     def _added(self, now: Version) -> DataFrame:
         """Rows of the batches after those that the version holds, with their bucket."""
         bucket = F.pmod(F.xxhash64("review_id"), F.lit(len(now.folders))).cast("int")
-        return (self._table("batches", f"{ROW_DDL}, batch_id bigint").filter(F.col("batch_id") > now.through_batch)
+        return (read_written(self.spark, f"{self.root}/batches", f"{ROW_DDL}, batch_id bigint").filter(F.col("batch_id") > now.through_batch)
                 .withColumn("bucket", bucket))
 
     @staticmethod
