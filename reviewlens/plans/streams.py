@@ -16,6 +16,7 @@ from reviewlens.sources.tables import read_table
 from reviewlens.sources.topics import MESSAGE_SCHEMA
 from reviewlens.streaming import jobs as J
 from reviewlens.streaming import trend as TD
+from reviewlens.streaming.progress import read_progress
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
@@ -57,6 +58,14 @@ def archive_raw_stream(spark: SparkSession, data_dir: str, root: str | None = No
     return J.read_raw_store(spark, f"{base}/raw")
 
 
+def ingest_progress(spark: SparkSession, data_dir: str, process_name: str = "raw_archive", root: str | None = None) -> DataFrame:
+    """Archive the topic and report the last position that this process reached in each topic partition."""
+    base = _folders(spark, "ingest_progress", root)
+    J.run_to_end(J.stream_archive_raw(topic_stream(spark, data_dir), f"{base}/raw", f"{base}/quarantine", f"{base}/checkpoint",
+                                      progress=f"{base}/progress", process_name=process_name))
+    return read_progress(spark, f"{base}/progress")
+
+
 def publish_review_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish review-file lines to the topic as keyed messages; malformed lines go to quarantine."""
     base = _folders(spark, "publish", root)

@@ -81,20 +81,3 @@ def duplicate_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     m = messages(spark, data_dir)
     ids = R.decode_typed(m, keep=("partition", "offset", "timestamp")).select("partition", "offset", "timestamp", "review_id")
     return RP.duplicate_message_audit(m, ids)
-
-
-def ingest_progress(spark: SparkSession, data_dir: str, process_name: str = "raw_archive") -> DataFrame:
-    """Per topic partition, the last position a consuming process reached: greatest offset, the review id
-    (message key) there, its time, and the messages consumed. ``progress_of`` looks one partition up."""
-    m = messages(spark, data_dir)
-    last = F.max_by(F.struct(F.col("offset"), F.col("key").cast("string").alias("rid"), F.col("timestamp")), F.col("offset"))
-    per = m.groupBy("partition").agg(last.alias("_l"), F.count(F.lit(1)).alias("messages"))
-    return per.select(F.lit(process_name).alias("process_name"), "partition",
-                      F.col("_l.offset").alias("idx"), F.col("_l.rid").alias("last_processed_review_id"),
-                      F.col("_l.timestamp").alias("last_time"), "messages")
-
-
-def progress_of(progress: DataFrame, partition: int) -> int:
-    """Last offset a process reached in ``partition``, or -1 before any message."""
-    row = progress.filter(F.col("partition") == partition).select("idx").first()
-    return -1 if row is None else int(row["idx"])

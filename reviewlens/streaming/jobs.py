@@ -12,6 +12,7 @@ from reviewlens.operators import records as R
 from reviewlens.operators.sentiment import lexicon_sentiment
 from reviewlens.sources import files as FL
 from reviewlens.sources import stores as ST
+from reviewlens.streaming.progress import record_progress
 
 EMPTY_OR_INVALID = "Empty or Invalid"
 
@@ -59,7 +60,7 @@ def stream_enrich(enriched: DataFrame, sink: str, checkpoint: str, trigger: dict
 def archive_rows(messages: DataFrame) -> DataFrame:
     """Messages tagged for the raw store: stable ``_id`` from topic, partition and offset, the review id when
     it is a string, the payload text, and a reason for bad payloads (null for good ones)."""
-    staged = R.parse_objects(messages, "value", keep=("topic", "partition", "offset", "key", "value"))
+    staged = R.parse_objects(messages, "value", keep=("topic", "partition", "offset", "key", "value", "timestamp"))
     reason = (F.when(F.col("value").isNull(), "null_value").when(F.col("_text").isNull(), "bad_encoding")
               .when(F.col("_obj").isNull(), "not_object"))
     rid = F.when(F.schema_of_variant(F.try_variant_get("_obj", "$.review_id", "variant")) == "STRING",
@@ -68,13 +69,14 @@ def archive_rows(messages: DataFrame) -> DataFrame:
         F.concat_ws(":", F.coalesce("topic", F.lit("raw_reviews")), F.col("partition").cast("string"),
                     F.col("offset").cast("string")).alias("_id"),
         rid.alias("review_id"), F.col("_text").alias("payload"), "partition", "offset", "key", "value",
-        reason.alias("reason"))
+        "timestamp", reason.alias("reason"))
 
 
 def stream_archive_raw(messages: DataFrame, raw_store: str, quarantine: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, progress: str | None = None, process_name: str = "raw_archive") -> StreamingQuery:
     """Archive every good message with its ingest time; bad ones go to quarantine whole, with their reason. Each
-    batch is written under its batch id, so a retried batch replaces its earlier attempt."""
+    batch is written under its batch id, so a retried batch replaces its earlier attempt. With ``progress``, the position
+    reached in each topic partition is kept in that folder."""
     tagged = archive_rows(messages)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -83,15 +85,32 @@ def stream_archive_raw(messages: DataFrame, raw_store: str, quarantine: str, che
         ST.write_batch(good, raw_store, batch_id)
         ST.write_batch(batch.filter(F.col("reason").isNotNull()).select("_id", "partition", "offset", "key", "value", "reason"),
                        quarantine, batch_id)
+        if progress:
+            record_progress(batch, progress, batch_id, process_name)
         batch.unpersist()
 
     writer = tagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
 
 
-def read_raw_store(spark: SparkSession, raw_store: str) -> DataFrame:
-    """The archived rows, one per message: a replayed batch replaced its earlier attempt."""
-    return spark.read.parquet(raw_store).select("_id", "review_id", "payload", "timestamp")
+RAW_STORE = "_id string, review_id string, payload string, timestamp double, batch_id bigint"
+
+
+def read_raw_store(spark: SparkSession, raw_store: str, after: int = -1) -> DataFrame:
+    """The archived rows, one per message: a replayed batch replaced its earlier attempt.
+
+    A job that reads the store again and again passes the last batch it has seen as ``after`` (see :func:`last_batch`)
+    and gets only the rows of later ones; older files are not opened.
+    """
+    rows = ST.read_written(spark, raw_store, RAW_STORE)
+    return rows.filter(F.col("batch_id") > after).select("_id", "review_id", "payload", "timestamp")
+
+
+def last_batch(spark: SparkSession, raw_store: str) -> int:
+    """Number of the newest batch in the raw store, -1 if it has none. Ask for it before reading: rows of batches that
+    arrive meanwhile are then read twice rather than never."""
+    newest = ST.read_written(spark, raw_store, RAW_STORE).agg(F.max("batch_id")).first()[0]
+    return -1 if newest is None else newest
 
 
 # ---- publishing review files -------------------------------------------------------------------------------

@@ -6,6 +6,7 @@ from reviewlens.operators import records as R
 from reviewlens.sources.tables import read_table
 from reviewlens.sources.topics import MESSAGE_SCHEMA
 from reviewlens.streaming import jobs as J
+from reviewlens.streaming.progress import position, read_progress
 
 
 def stage(spark, sf001, scratch, parts):
@@ -49,3 +50,24 @@ def test_business_counts_stream_equals_batch(spark, sf001, scratch):
     got = {r.business_id: (r.messages, round(r.avg_stars or 0, 9)) for r in J.read_running(spark, f"{scratch}/store", ["business_id"]).collect()}
     want = {r.business_id: (r.messages, round(r.avg_stars or 0, 9)) for r in J.business_counts(messages).collect()}
     assert got == want
+
+
+def test_archive_progress_and_new_rows_only(spark, sf001, scratch):
+    """After each restart the position equals what the stores hold, and a reader gets only what it has not seen."""
+    messages = read_table(spark, sf001, "review_messages")
+    seen, ids = -1, []
+    for i in range(3):
+        messages.filter(F.col("offset") % 3 == i).write.parquet(f"{scratch}/topic/part={i}")
+        stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/topic")
+        J.run_to_end(J.stream_archive_raw(stream, f"{scratch}/raw", f"{scratch}/bad", f"{scratch}/checkpoint", progress=f"{scratch}/progress"))
+        newest = J.last_batch(spark, f"{scratch}/raw")
+        ids.append([r[0] for r in J.read_raw_store(spark, f"{scratch}/raw", after=seen).select("_id").collect()])
+        seen = newest
+        arrived = {}
+        for r in messages.filter(F.col("offset") % 3 <= i).collect():
+            arrived.setdefault(r.partition, []).append((r.offset, r.key.decode() if r.key else None, r.timestamp))
+        progress = read_progress(spark, f"{scratch}/progress")
+        assert {r.partition: (r.idx, r.last_processed_review_id, r.last_time, r.messages) for r in progress.collect()} == {
+            p: (*max(rows), len(rows)) for p, rows in arrived.items()}
+    assert position(progress, 0) == max(arrived[0])[0] and position(progress, 99) == -1
+    assert all(ids) and sorted(sum(ids, [])) == sorted(r[0] for r in J.read_raw_store(spark, f"{scratch}/raw").select("_id").collect())
