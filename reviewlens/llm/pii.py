@@ -40,14 +40,17 @@ _GLYPH = re.compile("[" + "".join(map(re.escape, HOMOGLYPHS)) + "]")
 _AT = r"\s*+(?:[\[({<]\s*+(?:at|@)\s*+[\])}>])\s*+|\s++at\s++"
 _DOT = r"\s*+(?:[\[({<]\s*+(?:dot|\.)\s*+[\])}>])\s*+|\s++dot\s++"
 _NAME, _LABEL = r"[A-Za-z0-9._%+-]++", r"[A-Za-z0-9-]++"
-# A written "at" or "dot" is rewritten only inside a whole disguised address, since both are common words.
-_ADDRESS = re.compile(rf"(?<![A-Za-z0-9._%+-])(?:[A-Za-z0-9_%+-]++(?:{_DOT}|\.))*+{_NAME}(?P<at>@|{_AT}){_LABEL}"
-                      rf"(?:(?:{_DOT}|\.){_LABEL})++", re.IGNORECASE)
-_AT_SIGN, _DOT_SIGN = re.compile(_AT, re.IGNORECASE), re.compile(_DOT, re.IGNORECASE)
+# A written "at" or "dot" is rewritten only inside a whole disguised address, since both are common words. The part before
+# the "at" and the rest have patterns of their own, so that a long row of words and dots is read once, not from each word.
+_BEFORE_AT = re.compile(rf"(?<![A-Za-z0-9._%+-])(?=[A-Za-z0-9._%+-])(?:[A-Za-z0-9_%+-]++(?P<dot>{_DOT}|\.))*+(?P<name>{_NAME})?+",
+                        re.IGNORECASE)
+_FROM_AT = re.compile(rf"(?P<at>@|{_AT}){_LABEL}(?:(?:{_DOT}|\.){_LABEL})++", re.IGNORECASE)
+_DOT_SIGN = re.compile(rf"(?<!\s)(?:{_DOT})", re.IGNORECASE)
 _DIGIT_WORD = "|".join(SPELLED)
 _SPELLED_RUN = re.compile(rf"(?<![A-Za-z0-9])(?:{_DIGIT_WORD}|[0-9]++)(?:[\s.-]++(?:{_DIGIT_WORD}|dot|[0-9]++))"
-                          r"{3,}+(?![A-Za-z0-9])", re.IGNORECASE)
-_SPELLED_WORD = re.compile(rf"{_DIGIT_WORD}|\s*+\bdot\b\s*+", re.IGNORECASE)
+                          r"{3,}+", re.IGNORECASE)
+_SPELLED_WORD = re.compile(rf"{_DIGIT_WORD}|(?<!\s)\s*+\bdot\b\s*+", re.IGNORECASE)
+_WORD_GOES_ON = re.compile("[A-Za-z0-9]")
 _WRITTEN = re.compile(rf"\bdot\b|\bat\s++[a-z0-9-]++\.[a-z]|[\[({{<]\s*+(?:at|@|\.)\s*+[\])}}>]|\b(?:{_DIGIT_WORD})\b", re.IGNORECASE)
 
 TOP_DOMAINS = frozenset("""
@@ -144,6 +147,17 @@ class Rewriting:
         return old_end + place - new_end
 
 
+def disguised_addresses(text: str) -> Iterator[tuple[int, int, int, int]]:
+    """Start of each address in which "at" or a dot may be written out, start and end of its "at", and its end."""
+    at = 0
+    while before := _BEFORE_AT.search(text, at):
+        rest = before["name"] and _FROM_AT.match(text, before.end())
+        # With nothing after its last "dot", that word may itself be a name.
+        at = rest.end() if rest else before.end() if before["name"] else before.start("dot")
+        if rest:
+            yield before.start(), *rest.span("at"), at
+
+
 def deobfuscate(text: str) -> Rewriting | None:
     """Rewrite the disguises of a text; None if it has none."""
     glyphs = not text.isascii() and _GLYPH.search(text)
@@ -153,19 +167,20 @@ def deobfuscate(text: str) -> Rewriting | None:
     if glyphs:
         new.apply([(m.start(), m.end(), HOMOGLYPHS[m[0]]) for m in _GLYPH.finditer(text)])
     changes = []
-    for m in _ADDRESS.finditer(new.text):
-        start, end = m.span("at")
-        dots = [(d.start(), d.end(), ".") for part in ((m.start(), start), (end, m.end()))
+    for first, start, end, last in disguised_addresses(new.text):
+        dots = [(d.start(), d.end(), ".") for part in ((first, start), (end, last))
                 for d in _DOT_SIGN.finditer(new.text, *part)]
         if end - start > 1:
-            if not dots and m["at"].strip().lower() == "at" and not is_written_address(
-                    new.text[m.start():start], new.text[end:m.end()]):
+            if not dots and new.text[start:end].strip().lower() == "at" and not is_written_address(
+                    new.text[first:start], new.text[end:last]):
                 continue
             dots.append((start, end, "@"))
         changes += sorted(dots)
     new.apply(changes)
     changes = []
     for m in _SPELLED_RUN.finditer(new.text):
+        if _WORD_GOES_ON.match(new.text, m.end()):
+            continue  # its last number is part of a word, as in 5kg
         words = [(d.start(), d.end(), SPELLED.get(d[0].lower(), ".")) for d in _SPELLED_WORD.finditer(new.text, *m.span())]
         changes += words
     new.apply(changes)

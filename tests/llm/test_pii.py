@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 
@@ -73,3 +74,12 @@ def test_redaction_and_odd_rows(spark, odd, empty):
     rows = detect_personal_data(odd, redacted=True)
     assert sorted(map(str, rows.select(odd.columns).collect())) == sorted(map(str, odd.collect()))
     assert detect_personal_data(empty).count() == 0
+
+
+@pytest.mark.parametrize("part, end", [("7 ", "5kg"), ("a dot ", ""), ("a dot ", "b at c"), ("one ", "x"), (" ", "dot"), ("a at ", ""), ("1 ", " " * 500_000 + "dot"),
+                                       ("x", "@"), ("(", "at"), ("+1 ", "")])
+def test_long_texts_take_linear_time(part, end):
+    """A megabyte of the same words; a search that begins anew at each of them would take hours."""
+    begun = time.process_time()
+    find_personal_data(part * (1_000_000 // len(part)) + end)
+    assert time.process_time() - begun < 20
