@@ -13,6 +13,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -64,14 +65,23 @@ class Transducer(dict):
 
     def merge(self, text: str) -> list[str]:
         """Join neighbours, best score first and leftmost among equals, until no two form a piece."""
-        parts = list(text)
-        while len(parts) > 1:
-            joined = [a + b for a, b in zip(parts, parts[1:])]
-            best = max(range(len(joined)), key=lambda i: self.scores.get(joined[i], -np.inf))
-            if joined[best] not in self.scores:
-                break
-            parts[best:best + 2] = [joined[best]]
-        return parts
+        parts: list[str | None] = list(text)
+        size, scores = len(parts), self.scores
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        heap = [(-scores[p], i, p) for i in range(size - 1) if (p := text[i:i + 2]) in scores]
+        heapify(heap)
+        while heap:
+            _, i, joined = heappop(heap)
+            j = after[i]
+            if parts[i] is None or j == size or parts[i] + parts[j] != joined:
+                continue  # one of the two has joined another neighbour since
+            parts[i], parts[j], after[i] = joined, None, after[j]
+            if after[i] < size:
+                before[after[i]] = i
+            for left in (before[i], i):
+                if left >= 0 and after[left] < size and (p := parts[left] + parts[after[left]]) in scores:
+                    heappush(heap, (-scores[p], left, p))
+        return [p for p in parts if p is not None]
 
     def may_follow(self, last: str, piece: str) -> bool:
         """True if merging leaves the two pieces apart; ``last`` is empty at the beginning."""
@@ -182,15 +192,22 @@ def decode_pieces(encoded: DataFrame, model_file: str, pieces: str = "pieces") -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if x.as_py() is None else model.value.decode(x.as_py()) for x in batch[pieces]]
-            yield pa.record_batch([*(batch[f.name] for f in others), pa.array(texts, pa.string())],
-                                  [*(f.name for f in others), "text"])
+            for at in range(0, len(batch), 1_000):
+                part = batch.slice(at, 1_000)
+                texts = [None if ids is None else model.value.decode(ids) for ids in part[pieces].to_pylist()]
+                yield pa.record_batch([*(part[f.name] for f in others), pa.array(texts, pa.string())],
+                                      [*(f.name for f in others), "text"])
 
     return encoded.mapInArrow(run, T.StructType([*others, T.StructField("text", T.StringType())]))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
-    """Piece numbers of every document. The model defaults to the one in the folder that TOKENIZER_DIR names."""
+    """Piece numbers of every document, and the digest of the text decoded from them.
+
+    The model defaults to the one in the folder that TOKENIZER_DIR names.
+    """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return encode_texts(docs, model_file).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
+    encoded = encode_texts(docs, model_file).withColumn("kept", F.col("pieces"))
+    return decode_pieces(encoded, model_file).select("doc_id", F.size("kept").alias("n_pieces"), F.col("kept").alias("pieces"),
+                                                     F.sha2("text", 256).alias("decoded_sha256"))

@@ -1,5 +1,6 @@
 import os
 import random
+import time
 
 import pytest
 import sentencepiece
@@ -24,6 +25,15 @@ def test_equals_the_library(transducer):
     assert [transducer.encode(t).tolist() for t in texts] == library.encode(texts)
 
 
+def test_long_rows_of_spaces(transducer):
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    texts = ["x" + " " * 5_000, " " * 4_999 + "y z"]
+    assert [transducer.encode(t).tolist() for t in texts] == library.encode(texts)
+    begun = time.process_time()
+    assert transducer.decode(transducer.encode(" " * 1_000_000).tolist()) == " " * 1_000_000
+    assert time.process_time() - begun < 20
+
+
 def test_round_trip_and_odd_rows(spark, odd, empty):
     docs = odd.unionByName(documents(spark, ["  Two  spaces\n", "日本語 \U0001F9EA"])).selectExpr("*", "0 AS pieces")
     encoded = encode_texts(docs, MODEL)
