@@ -17,12 +17,15 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
+from reviewlens.llm.textblocks import ranges
+
 SPACE = "▁"
 KNOWN_WORDS = 500_000
 
@@ -42,6 +45,10 @@ class Transducer(dict):
         self.neighbours = {p[i:i + 2] for p in pieces for i in range(len(p) - 1)}
         self.apart: dict[tuple[str, str], bool] = {}
         self.names = {i: p for p, i in pieces.items()} | dict(zip(byte_ids, map(lambda b: bytes([b]), range(256))))
+        written = [self.names.get(i, b"") for i in range(max(self.names) + 1)]
+        written = [w if isinstance(w, bytes) else w.replace(SPACE, " ").encode() for w in written]
+        self.sizes = np.fromiter(map(len, written), np.int64, len(written))
+        self.starts, self.written = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(written), np.uint8)
         joins_words = any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.words = re.compile(r"(?s).+" if joins_words else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -150,6 +157,22 @@ class Transducer(dict):
         return text[1:] if self.dummy_prefix and text[:1] == " " else text
 
 
+    def decode_column(self, lists: pa.ListArray) -> pa.Array:
+        """The texts of a column of piece numbers; null for null."""
+        ids = lists.flatten().to_numpy()
+        ends = np.append(0, np.cumsum(self.sizes[ids]))[np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0)))]
+        data = self.written[ranges(self.starts[ids], self.sizes[ids])]
+        if self.dummy_prefix:  # the space that encoding put before the text
+            has_prefix = (np.diff(ends) > 0) & (data[np.minimum(ends[:-1], len(data) - 1)] == ord(" ")) if len(data) else np.zeros(len(lists), bool)
+            data, ends = np.delete(data, ends[:-1][has_prefix]), ends - np.append(0, np.cumsum(has_prefix))
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
+        try:
+            texts = texts.cast(pa.string())
+        except pa.ArrowInvalid:  # a sequence cut within a character
+            texts = pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+        return pc.if_else(lists.is_valid(), texts, pa.scalar(None, pa.string()))
+
+
 _restored: list[tuple[tuple, Transducer]] = []
 
 
@@ -194,8 +217,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, pieces: str = "pieces") -
         for batch in batches:
             for at in range(0, len(batch), 1_000):
                 part = batch.slice(at, 1_000)
-                texts = [None if ids is None else model.value.decode(ids) for ids in part[pieces].to_pylist()]
-                yield pa.record_batch([*(part[f.name] for f in others), pa.array(texts, pa.string())],
+                yield pa.record_batch([*(part[f.name] for f in others), model.value.decode_column(part[pieces])],
                                       [*(f.name for f in others), "text"])
 
     return encoded.mapInArrow(run, T.StructType([*others, T.StructField("text", T.StringType())]))

@@ -2,6 +2,7 @@ import os
 import random
 import time
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -34,6 +35,13 @@ def test_long_rows_of_spaces(transducer):
     assert time.process_time() - begun < 20
 
 
+def test_decoded_columns_equal_single_texts(transducer):
+    ids = [transducer.encode(t).tolist() for t in ("", " two  spaces", "日本🧪\n", "plain")] + [None, transducer.encode("🧪").tolist()[:-1]]
+    for lists in (ids, ids[:5], ids[:1], ids[4:5], []):
+        column = transducer.decode_column(pa.array(lists, pa.list_(pa.int32())))
+        assert column.to_pylist() == [None if x is None else transducer.decode(x) for x in lists]
+
+
 def test_round_trip_and_odd_rows(spark, odd, empty):
     docs = odd.unionByName(documents(spark, ["  Two  spaces\n", "日本語 \U0001F9EA"])).selectExpr("*", "0 AS pieces")
     encoded = encode_texts(docs, MODEL)
