@@ -183,13 +183,15 @@ def _restore(*model) -> Transducer:
     return _restored[0][1]
 
 
-def encode_texts(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, model_file: str, text: str = "text", decoded: str | None = None) -> DataFrame:
     """Replace ``text`` by ``pieces``, the piece numbers of each text.
 
-    A null text gives null, an empty one an empty list. Other columns stay; one named pieces is replaced. The compiled
-    model goes to every task, so only the driver needs the file.
+    A null text gives null, an empty one an empty list. Other columns stay; one named pieces is replaced. With ``decoded``,
+    a column of that name holds the text decoded again, to see what a model will see. The compiled model goes to every
+    task, so only the driver needs the file.
     """
-    docs = docs.drop(*[c for c in docs.columns if c.lower() == "pieces" and c != text])
+    added = {"pieces": T.ArrayType(T.IntegerType())} | ({decoded: T.StringType()} if decoded else {})
+    docs = docs.drop(*[c for c in docs.columns if c.lower() in {a.lower() for a in added} and c != text])
     others = [f for f in docs.schema.fields if f.name != text]
     model = docs.sparkSession.sparkContext.broadcast(Transducer.compile(model_file))
 
@@ -202,9 +204,10 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text") -> DataFr
                 flat = np.concatenate([np.zeros(0, np.int32), *(x for x in ids if x is not None)])
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(flat),
                                                  mask=pa.array([x is None for x in ids]))
-                yield pa.record_batch([*(part[f.name] for f in others), lists], [*(f.name for f in others), "pieces"])
+                back = [model.value.decode_column(lists)] if decoded else []
+                yield pa.record_batch([*(part[f.name] for f in others), lists, *back], [*(f.name for f in others), *added])
 
-    return docs.mapInArrow(run, T.StructType([*others, T.StructField("pieces", T.ArrayType(T.IntegerType()))]))
+    return docs.mapInArrow(run, T.StructType([*others, *(T.StructField(n, t) for n, t in added.items())]))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, pieces: str = "pieces") -> DataFrame:
@@ -230,6 +233,5 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    encoded = encode_texts(docs, model_file).withColumn("kept", F.col("pieces"))
-    return decode_pieces(encoded, model_file).select("doc_id", F.size("kept").alias("n_pieces"), F.col("kept").alias("pieces"),
-                                                     F.sha2("text", 256).alias("decoded_sha256"))
+    return encode_texts(docs, model_file, decoded="decoded").select(
+        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("decoded", 256).alias("decoded_sha256"))

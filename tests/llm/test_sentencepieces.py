@@ -48,4 +48,5 @@ def test_round_trip_and_odd_rows(spark, odd, empty):
     back = decode_pieces(encoded, MODEL)
     rows = lambda df: sorted(str((r.doc_id, r.source, r.text)) for r in df.collect())
     assert rows(back) == rows(docs)
+    assert rows(encode_texts(docs, MODEL, decoded="again").withColumnRenamed("again", "text")) == rows(docs)
     assert encode_texts(empty, MODEL).count() == 0
