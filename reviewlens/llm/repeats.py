@@ -6,8 +6,8 @@ shorter runs in it; equal runs have equal anchors.
 
 1. Count in how many documents each anchor occurs, and mark the repeated ones in a filter of fixed size. Another
    anchor that falls on a marked bit is compared in vain, nothing else.
-2. Each task orders the suffixes with marked anchors and removes later copies among its own documents. What is left
-   goes out with its text to the bucket of its anchor, where suffixes are ordered again. Suffixes of
+2. Each task sorts the suffixes with marked anchors by their bytes and removes later copies among its own documents. What is left
+   goes out with its text to the bucket of its anchor, where suffixes are sorted again. Suffixes of
    very common anchors travel by their own hash instead, so a passage that a third of all documents hold does not
    gather in one task.
 3. The removed stretches return to their documents.
@@ -31,6 +31,7 @@ from reviewlens.runtime import fresh_path
 MARKED_BITS = 27
 COMMON_BITS = 20
 TOUCHED_SLOTS = 1 << 20
+BUCKET_BYTES = 4 << 20
 PART_BITS = 6  # a bucket is compared in up to 64 parts
 PARTS = 1 << PART_BITS
 KEPT_HASH_BYTES = 5
@@ -39,37 +40,43 @@ PIECES = "bucket int, doc_ids binary, tags binary, starts binary, sizes binary,
 
 def later_copies(data: np.ndarray, starts: np.ndarray, documents: np.ndarray, depth: int,
                  hashes: np.ndarray) -> np.ndarray:
-    """Tell which suffixes of ``data`` share their first ``depth`` bytes with a suffix of a smaller document.
+    """Tell which suffixes of ``data`` have a longest previous factor of ``depth`` bytes or more.
 
     ``starts`` are the suffixes, ``documents`` their document numbers and ``hashes`` those of their first ``depth``
-    bytes. Suffixes are ordered by that prefix, equal ones by document; how different prefixes are ordered does not
-    matter for matches of full depth, so their hashes decide. The previous smaller position of a suffix is then the
-    head of its run of equal prefixes and no next smaller one lies within the run: the longest previous factor
-    reaches ``depth`` exactly where the head belongs to a smaller document.
+    bytes. The longest previous factor of a suffix is what it shares with the nearest suffix of a smaller document
+    before or after it in suffix order. Factors shorter than ``depth`` do not count, so suffixes are compared up to there,
+    those without an equal hash are left out, and the search for smaller documents ends where neighbours differ.
     """
     copied = np.zeros(len(starts), bool)
-    order = np.argsort(hashes)
-    alike = np.append(hashes[order[1:]] == hashes[order[:-1]], False)[:len(order)]
+    by_hash = np.argsort(hashes)
+    alike = np.append(hashes[by_hash[1:]] == hashes[by_hash[:-1]], False)[:len(by_hash)]
     alike[1:] |= alike[:-1].copy()
-    order = order[alike]  # only a suffix with an equal one beside it can have a copy
-    if not len(order):
+    suffixes = by_hash[alike]
+    if not len(suffixes):
         return copied
-    new = np.append(True, hashes[order[1:]] != hashes[order[:-1]])
-    heads = np.flatnonzero(new)
-    run = np.cumsum(new) - 1
-    smallest = np.minimum.reduceat(documents[order], heads)
-    later = documents[order] > smallest[run]
-    # Compare the bytes with those of the run's first document, eight at a time.
-    least = np.flatnonzero(documents[order] == smallest[run])
-    first = order[least[np.append(True, run[least[1:]] != run[least[:-1]])]]
-    order, run = order[later], run[later]
+    order, differs = suffix_order(data, starts[suffixes], depth)
+    suffixes = suffixes[order]
+    document, heads = documents[suffixes], np.flatnonzero(differs)
+    # Between two heads all neighbours share depth bytes: a smaller document stands before or after there, or nowhere.
+    smallest = np.minimum.reduceat(document, heads)
+    copied[suffixes[document > np.repeat(smallest, np.diff(np.append(heads, len(suffixes))))]] = True
+    return copied
+
+
+def suffix_order(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order suffixes by their first ``depth`` bytes, and tell where one differs from its predecessor in them."""
     words = np.lib.stride_tricks.sliding_window_view(data, 8)
-    same = np.ones(len(order), bool)
+    order, differs = np.arange(len(starts)), np.append(True, np.zeros(len(starts) - 1, bool))
     for i in [*range(0, depth - 7, 8), depth - 8]:
-        ours, theirs = words[starts[order] + i], words[starts[first[run]] + i]
-        same &= (ours.view(np.uint64) == theirs.view(np.uint64)).ravel()
-    copied[order[same]] = True
-    return copied
+        word = words[starts[order] + i].view(">u8").ravel().astype(np.uint64)
+        group = np.cumsum(differs)
+        falls = np.append(False, (word[1:] < word[:-1]) & ~differs[1:])
+        if falls.any():  # sort again, but only groups that are out of order
+            moved = np.flatnonzero(np.isin(group, group[falls]))
+            within = moved[np.lexsort((word[moved], group[moved]))]
+            order[moved], word[moved] = order[within], word[within]
+        differs[1:] |= word[1:] != word[:-1]
+    return order, differs
 
 
 class Anchors:
@@ -312,9 +319,10 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", depth: int = 5
     tag = F.xxhash64(text).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")  # tells apart texts that share a doc_id
     texts = docs.filter(f"doc_id is not null and octet_length(`{text}`) >= {depth}").select(
         F.col(text).alias("text"), F.col("doc_id").cast("long").alias("doc_id"), tag.alias("tag"))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket_bits = min(18, max(8, (partitions // 2).bit_length()))  # a task holds one bucket at a time
-    marked, very = map(spark.sparkContext.broadcast, repeated_anchors(texts, depth, bucket_bits, common))
+    # A task holds one bucket at a time, so their number grows with the text.
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bucket_bits = min(24, max(8, (n_bytes // BUCKET_BYTES).bit_length()))
+    marked, very = map(spark.sparkContext.broadcast, repeated_anchors(texts, depth, min(18, bucket_bits), common))
     found = (texts.mapInArrow(_compare_within_task(marked, very, depth, bucket_bits), PIECES)
              .repartition("bucket").sortWithinPartitions("bucket")
              .mapInArrow(_compare_between_tasks(depth), "doc_id long, tag int, gone long")

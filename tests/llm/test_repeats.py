@@ -3,7 +3,8 @@ import random
 
 import numpy as np
 
-from reviewlens.llm.repeats import remove_repeated_passages
+from reviewlens.llm.repeats import later_copies, remove_repeated_passages, suffix_order
+from reviewlens.llm.textblocks import rolling_hash
 from tests.llm.conftest import documents
 
 
@@ -40,6 +41,24 @@ def made_texts():
     return texts + [texts[7], texts[7][:80], "ab" * 400, "ab" * 300, "a" * 49, "a" * 50, "a" * 60]
 
 
+def test_suffix_order_and_previous_factors():
+    rng = np.random.default_rng(4)
+    passages = [rng.integers(0, 256, n, np.uint8) for n in (60, 75, 50, 49)]
+    data = np.concatenate([p for i in rng.integers(0, 4, 60) for p in (passages[i], rng.integers(0, 2, 9, np.uint8))])
+    starts, depth = np.arange(len(data) - 49), 50
+    prefix = [data[i:i + depth].tobytes() for i in starts]
+    order, differs = suffix_order(data, starts, depth)
+    ordered = [prefix[i] for i in order]
+    assert ordered == sorted(prefix)
+    assert differs.tolist() == [i == 0 or ordered[i] != ordered[i - 1] for i in range(len(ordered))]
+    documents = rng.permutation(30)[starts * 30 // len(data)]
+    first = {}
+    for p, d in zip(prefix, documents):
+        first[p] = min(d, first.get(p, d))
+    copied = later_copies(data, starts, documents, depth, rolling_hash(data, depth))
+    assert copied.any() and copied.tolist() == [first[p] < d for p, d in zip(prefix, documents)]
+
+
 def test_equals_brute_force(spark):
     texts = made_texts()
     expected = plain_removal(list(enumerate(texts)))
