@@ -28,6 +28,8 @@ from reviewlens.llm.textblocks import ranges
 
 SPACE = "▁"
 KNOWN_WORDS = 500_000
+LONG_WORD = 20
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 
 
 class Transducer(dict):
@@ -39,8 +41,10 @@ class Transducer(dict):
     def __init__(self, pieces: dict[str, int], scores: dict[str, float], byte_ids: list[int], dummy_prefix: bool):
         super().__init__()
         self.pieces, self.scores, self.byte_ids, self.dummy_prefix = pieces, scores, byte_ids, dummy_prefix
-        #: Every beginning of a piece, and whether it is a piece itself.
-        self.arcs = {p[:i]: p[:i] in pieces for p in pieces for i in range(1, len(p) + 1)}
+        #: Every beginning of a piece, and the longest piece that it begins with, if any.
+        self.arcs: dict[str, str] = {}
+        for beginning in sorted({p[:i] for p in pieces for i in range(1, len(p) + 1)}, key=len):
+            self.arcs[beginning] = beginning if beginning in pieces else self.arcs.get(beginning[:-1], "")
         #: Neighbouring characters that some piece holds; between any others every path has a state of its own.
         self.neighbours = {p[i:i + 2] for p in pieces for i in range(len(p) - 1)}
         self.apart: dict[tuple[str, str], bool] = {}
@@ -50,7 +54,9 @@ class Transducer(dict):
         self.sizes = np.fromiter(map(len, written), np.int64, len(written))
         self.starts, self.written = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(written), np.uint8)
         joins_words = any(SPACE in p.lstrip(SPACE) for p in pieces)
-        self.words = re.compile(r"(?s).+" if joins_words else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        joins_signs = any(re.match(f"[{LATIN}][^{LATIN}]|[^{SPACE}{LATIN}][{LATIN}]", pair) for pair in self.neighbours)
+        self.words = re.compile(r"(?s).+" if joins_words else f"{SPACE}*[^{SPACE}]+|{SPACE}+" if joins_signs else
+                                f"{SPACE}*(?:[{LATIN}]+|[^{SPACE}{LATIN}]+)|{SPACE}+")
 
     def __reduce__(self):
         return _restore, (self.pieces, self.scores, self.byte_ids, self.dummy_prefix)
@@ -97,44 +103,56 @@ class Transducer(dict):
         found = self.apart[last, piece] = self.merge(last + piece) == [*filter(None, (last, piece))]
         return found
 
-    def shortest_path(self, text: str) -> list[int]:
-        """Piece numbers along the one path of finite weight; ``text`` has no character without a piece."""
-        if not text.strip(SPACE):  # pieces of spaces alone have equal scores, so pairs do not decide
-            return [self.pieces[p] for p in self.merge(text)]
+    def numbers(self, piece: str) -> list[int]:
+        """The piece's number, or those of its bytes for a character that no piece holds."""
+        number = self.pieces.get(piece)
+        return [number] if number is not None else [self.byte_ids[b] for b in piece.encode("utf-8", "replace")]
+
+    def shortest_path(self, text: str) -> list[str]:
+        """The pieces along the one path of finite weight, searched depth first with the longest piece ahead.
+
+        Only one path of finite weight leads to any place, so a place that leads nowhere is never tried again.
+        """
+        if SPACE * 2 in text:  # pieces of spaces alone have equal scores, so pairs do not decide
+            return self.merge(text)
         arcs, apart, size = self.arcs, self.apart, len(text)
-        last: list[str | None] = [""] + [None] * size
-        for start in range(size):
-            if (before := last[start]) is None:
-                continue
-            for end in range(start + 1, size + 1):
-                piece = text[start:end]
-                if (whole := arcs.get(piece)) is None:
-                    break
-                if whole and last[end] is None:
-                    if (known := apart.get((before, piece))) is None:
-                        known = self.may_follow(before, piece)
+        path: list[str] = []
+        dead: set[int] = set()
+        start, last, piece = 0, "", None
+        while start < size or piece is not None:
+            if piece is None:  # a new place: find the longest piece that begins here
+                end = min(start + 3, size) if text[start:start + 3] in arcs else start + 1
+                while end <= size and (longest := arcs.get(text[start:end])) is not None:
+                    piece = longest
+                    end += 1
+                piece = piece or text[start]
+            while piece:
+                if start + len(piece) not in dead:
+                    if (known := apart.get((last, piece))) is None:
+                        known = self.may_follow(last, piece)
                     if known:
-                        last[end] = piece
-        path, end = [], len(text)
-        while end:
-            path.append(self.pieces[last[end]])
-            end -= len(last[end])
-        return path[::-1]
+                        break
+                piece = arcs.get(piece[:-1], "")
+            if piece:
+                path.append(piece)
+                start, last, piece = start + len(piece), piece, None
+            else:  # give up the piece before and try a shorter one there
+                dead.add(start)
+                dropped = path.pop()
+                start, last, piece = start - len(dropped), path[-1] if path else "", arcs.get(dropped[:-1], "")
+        return path
 
     def __missing__(self, word: str) -> bytes:
-        cuts = [0, *(i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.neighbours), len(word)]
-        packed: list[bytes] = []
-        for start, end in zip(cuts, cuts[1:]):
-            part = word[start:end]
-            if len(part) < len(word):
-                packed.append(self[part])
-            elif len(part) > 1:
-                packed.append(array("i", self.shortest_path(part)).tobytes())
-            elif part in self.pieces:
-                packed.append(array("i", [self.pieces[part]]).tobytes())
-            else:
-                packed.append(array("i", [self.byte_ids[b] for b in part.encode("utf-8", "replace")]).tobytes())
-        self[word] = found = b"".join(packed)
+        if len(word) > LONG_WORD:  # parts between which no piece reaches are likelier to be known
+            cuts = [0, *(i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.neighbours), len(word)]
+            if len(cuts) > 2:
+                return b"".join([self[word[i:j]] for i, j in zip(cuts, cuts[1:])])
+        path, pieces = self.shortest_path(word), self.pieces
+        try:
+            numbers = [pieces[p] for p in path]
+        except KeyError:
+            numbers = [n for p in path for n in self.numbers(p)]
+        self[word] = found = array("i", numbers).tobytes()
         return found
 
     def encode(self, text: str) -> np.ndarray:
@@ -156,7 +174,6 @@ class Transducer(dict):
         text = text.replace(SPACE, " ")
         return text[1:] if self.dummy_prefix and text[:1] == " " else text
 
-
     def decode_column(self, lists: pa.ListArray) -> pa.Array:
         """The texts of a column of piece numbers; null for null."""
         ids = lists.flatten().to_numpy()
