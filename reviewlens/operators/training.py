@@ -7,24 +7,37 @@ negative and neutral classes are not drowned by positive reviews. Everything run
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 LABELS = ("negative", "neutral", "positive")
 EMPTY_OR_INVALID = "Empty or Invalid"
+PARTITION_BYTES = 128 << 20
 
 
 def class_weights(df: DataFrame, label_col: str, power: float = 1.0) -> DataFrame:
-    """Add ``weight`` = (rows / (classes * rows of the class)) ** power, from one small aggregate per class."""
-    counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n"), F.count(F.lit(1))).first()
-    n, k = total[0], total[1]
-    weights = counts.select(label_col, F.pow(F.lit(float(n)) / (F.lit(float(k)) * F.col("_n")), F.lit(power)).alias("weight"))
-    return df.join(F.broadcast(weights), label_col)
+    """Add ``weight`` = (rows / (classes * rows of the class)) ** power, from one aggregate with a row per class."""
+    counts = df.groupBy(label_col).count().collect()
+    n, k = sum(c["count"] for c in counts), len(counts)
+    weights = [(c[0], (n / (k * c["count"])) ** power) for c in counts]
+    schema = StructType([df.schema[label_col], StructField("weight", DoubleType())])
+    return df.join(F.broadcast(df.sparkSession.createDataFrame(weights, schema)), label_col)
+
+
+def gather(rows: DataFrame, text_col: str) -> DataFrame:
+    """The same rows in one partition per core, or in more once these would hold over ``PARTITION_BYTES`` of text each.
+
+    Every step of the optimizer shuffles a gradient of up to 1.5 MB per partition, however few rows that holds. ``rows``
+    should be cached, since their text is measured first."""
+    size = rows.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / PARTITION_BYTES)))
 
 
 def sentiment_pipeline(text_col: str = "text", label_col: str = "label", features: int = 1 << 16,
@@ -70,17 +83,17 @@ def negative_threshold(scored: DataFrame, candidates: tuple[float, ...] = (0.3,
 def train(train_df: DataFrame, text_col: str = "text", label_col: str = "label") -> PipelineModel:
     """Fit the pipeline on labelled rows.
 
-    The negative threshold is chosen on a fifth of these rows that a first fit has not seen. The weighted training
-    set is cached for the optimizer's passes and released afterwards."""
-    rows = class_weights(train_df, label_col).withColumn("_label", label_index(label_col))
-    rows = rows.filter(F.col("_label").isNotNull()).persist()
+    The negative threshold is chosen on a fifth of these rows that a first fit has not seen. The labelled texts are
+    cached before anything is counted, so their source is computed once, and released afterwards."""
+    labelled = train_df.select(text_col, label_col, label_index(label_col).alias("_label")).filter(F.col("_label").isNotNull()).persist()
     try:
+        rows = class_weights(gather(labelled, text_col), label_col)
         tuning = F.pmod(F.xxhash64(text_col), F.lit(5)) == 0  # equal texts fall on one side
         first = sentiment_pipeline(text_col, label_col).fit(rows.filter(~tuning))
         threshold = negative_threshold(first.transform(rows.filter(tuning)))
         return sentiment_pipeline(text_col, label_col, thresholds=(threshold, 1.0, 1.0)).fit(rows)
     finally:
-        rows.unpersist()
+        labelled.unpersist()
 
 
 def predict(model: PipelineModel, df: DataFrame, out_col: str = "predicted", confidence_col: str | None = None) -> DataFrame:
