@@ -227,14 +227,16 @@ def labelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_sentiment_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the classifier on star-derived labels, save it, and predict the held-out reviews (those whose id
-    starts with a digit). Test accuracy and per-class recall are written as ``metrics`` beside the saved
-    model."""
+    starts with a digit). The predictions, test accuracy and per-class recall are written as ``predictions`` and
+    ``metrics`` beside the saved model."""
     target = output or fresh_path(spark, "sentiment_model")
     rows = labelled_reviews(spark, data_dir)
     held_out = F.col("review_id").rlike("^[0-9]")
     model = TR.train(rows.filter(~held_out).withColumnRenamed("star_label", "label"), "text", "label")
     model.write().overwrite().save(f"{target}/model")
     pred = TR.predict(model, rows.filter(held_out)).select("review_id", "star_label", "predicted")
+    pred.write.mode("overwrite").parquet(f"{target}/predictions")
+    pred = spark.read.parquet(f"{target}/predictions")
     metrics = json.dumps(TR.accuracy(pred, "star_label"))
     spark.createDataFrame([(metrics,)], "value string").coalesce(1).write.mode("overwrite").text(f"{target}/metrics")
     return pred

@@ -42,6 +42,11 @@ def test_train_sentiment_model_on_few_partitions(spark, archive, fitted):
     assert fitted[-1][1] == 120 and max(n for n, _ in fitted) <= spark.sparkContext.defaultParallelism
 
 
+def test_held_out_reviews_are_scored_once(spark, archive, scratch):
+    found = models.train_sentiment_model(spark, archive, f"{scratch}/trained")
+    assert found.count() == 60 and all("/trained/predictions/" in f for f in found.inputFiles())
+
+
 def test_more_text_gets_more_partitions(spark, monkeypatch):
     rows = spark.createDataFrame([("x" * 100,)] * 40, "text string").repartition(20)
     monkeypatch.setattr(TR, "PARTITION_BYTES", 250)
