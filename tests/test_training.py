@@ -63,6 +63,12 @@ def test_compare_trained_with_bert_on_few_partitions(spark, archive, fitted):
     assert fitted[-1][1] == 120 and max(n for n, _ in fitted) <= spark.sparkContext.defaultParallelism
 
 
+def test_only_held_out_reviews_are_deduplicated_for_scoring(spark, archive):
+    held_out = models.labelled_reviews(spark, archive).filter("review_id rlike '^[0-9]'")
+    plan = held_out._jdf.queryExecution().optimizedPlan().toString()
+    assert held_out.count() == 60 and plan.index("Aggregate") < plan.index("RLIKE")
+
+
 def test_train_and_label_stream_on_few_partitions(spark, archive, fitted):
     messages = [(None, f'{{"review_id": "m{i}", "text": "{words}"}}'.encode(), "raw_reviews", 0, i, datetime(2024, 1, 1), 0)
                 for i, words in enumerate(WORDS.values())]
