rating_sentiment_mismatch: score each text in one pass over its tokens

Symptom: finding reviews whose text contradicts their rating took 4,570 CPU seconds per GB of input, nearly all of it in scoring text.
Evidence: the score names the valence sum three times, and Spark walked the tokens anew for each; the filter on the label, which Spark evaluates on the raw text, multiplied that again, cleaning included.
Fix: the sum is turned into the score where the walk over the tokens ends, so a score holds one walk; scores and labels are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1039 -> 454 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 80 -> 27 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5546 -> 1266 s, shuffle 1.39 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 260 -> 56 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 1 GB of input CPU 1051 -> 294 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 79 -> 18 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -28,8 +28,11 @@ def is_negator(token: Column) -> Column:
     return token.isin(*NEGATORS) | token.endswith("n't")
 
 
-def valence_sum(tokens: Column, lexicon: InlineDictionary) -> Column:
-    """Negation-aware sum of lexicon valences over a token array."""
+def valence_score(tokens: Column, lexicon: InlineDictionary) -> Column:
+    """Score of a token array: the negation-aware sum of its lexicon valences, normalized where the fold ends.
+
+    The normalization names the sum three times; outside the fold, each of them would repeat the fold.
+    """
     start = F.struct(F.lit(0).cast("bigint").alias("s"), F.lit(False).alias("n1"),
                      F.lit(False).alias("n2"), F.lit(False).alias("n3"))
 
@@ -39,7 +42,7 @@ def valence_sum(tokens: Column, lexicon: InlineDictionary) -> Column:
         return F.struct((acc["s"] + flipped).alias("s"), is_negator(tok).alias("n1"),
                         acc["n1"].alias("n2"), acc["n2"].alias("n3"))
 
-    return F.aggregate(tokens, start, step, lambda acc: acc["s"])
+    return F.aggregate(tokens, start, step, lambda acc: score_from_sum(acc["s"]))
 
 
 def score_from_sum(s: Column) -> Column:
@@ -82,8 +85,7 @@ def lexicon_sentiment(
              .withColumn(tokens, F.when(F.col(cleaned) != "", tokenize_punct(F.col(cleaned)))))
     inline = InlineDictionary.load(lexicon, "term", "valence", "int", max_inline)
     if inline is not None:
-        total = valence_sum(F.col(tokens), inline)
-        out = out.withColumn(score_col, score_from_sum(total))
+        out = out.withColumn(score_col, valence_score(F.col(tokens), inline))
     else:
         vals = "_lex_vals"
         out = look_up_tokens(out, tokens, vals, lexicon, "term", "valence", "int", row_key, max_bytes)

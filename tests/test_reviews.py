@@ -236,3 +236,20 @@ def test_labels_of_a_trained_model(spark):
     assert found["awful rude place"][0] == "negative" and found["great lovely"][0] == "positive"
     assert 1 / 3 < found["great lovely"][1] <= 1
     assert found[""] == found[None] == ("Empty or Invalid", None)
+
+
+def test_rating_sentiment_mismatch_on_odd_rows(spark):
+    """Made-up reviews: only the newest version counts, and a missing id, rating or text is no mismatch."""
+    folder = fresh_path(spark, "test_tables")
+    row = lambda _id, review_id, stars, text, time: (_id, review_id, "u", "b", stars, 0, 0, 0, text, None, time, None)
+    write_table(archive_rows(spark, [
+        row("a", "praised", 1.0, "good", 1.0), row("b", "panned", 5.0, "not good", 1.0),
+        row("c", "mended", 1.0, "good", 1.0), row("d", "mended", 5.0, "good", 2.0),
+        row("e", "turned", 3.0, "good", 1.0), row("f", "turned", 2.0, "good", 1.0),
+        row("g", None, 1.0, "good", 1.0), row("h", "unrated", None, "good", 1.0), row("i", "half", 1.5, "good", 1.0),
+        row("j", "silent", 1.0, None, 1.0), row("k", "empty", 1.0, "", 1.0), row("l", "blank", 5.0, " \n ", 1.0),
+        row("m", "even", 1.0, "good bad", 1.0), row("n", "agreed", 1.0, "bad", 1.0),
+    ]), folder, "raw_reviews")
+    write_table(spark.createDataFrame([("good", 1), ("bad", -1)], "term string, valence int"), folder, "lexicon")
+    got = {tuple(r) for r in reviews.rating_sentiment_mismatch(spark, folder).collect()}
+    assert got == {("praised", 1.0, 0.25, "positive"), ("panned", 5.0, -0.25, "negative"), ("turned", 2.0, 0.25, "positive")}

@@ -54,6 +54,13 @@ def test_case_does_not_matter(spark):
     assert rows[0][0] == rows[1][0]
 
 
+def test_a_score_walks_the_tokens_once(spark):
+    lex = spark.createDataFrame(list(LEXICON.items()), "term string, valence int")
+    df = spark.createDataFrame([("a", "good")], "id string, text string")
+    plan = lexicon_sentiment(df, "text", lex).select("sentiment_score")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") == 1
+
+
 def test_large_lexicon_scores_alike_in_batch_and_stream(spark, scratch):
     """200,000 made-up terms beside the known ones."""
     small = spark.createDataFrame(list(LEXICON.items()), "term string, valence int")
