rating_sentiment_mismatch: filter on the score instead of its label

Symptom: the filter for contradicting reviews still scored many texts two or three times.
Evidence: Spark computes the label inside the filter, and the label compares the score with up to three bounds, each with a new scoring of the text.
Fix: the filter compares the score once, by the label's own bounds; the rows returned are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1039 -> 454 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 80 -> 27 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5546 -> 1266 s, shuffle 1.39 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 260 -> 56 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 1 GB of input CPU 1051 -> 294 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 79 -> 18 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -11,6 +11,7 @@ from reviewlens.functions.text import clean_default, length_bucket, text_length
 from reviewlens.functions.tokens import tokenize_punct
 from reviewlens.operators import records as R
 from reviewlens.operators import reports as RP
+from reviewlens.operators.sentiment import NEGATIVE_AT, POSITIVE_AT
 from reviewlens.operators.sentiment import lexicon_sentiment as score_lexicon
 from reviewlens.runtime import spread
 from reviewlens.sources.tables import read_table
@@ -71,8 +72,10 @@ def rating_sentiment_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews whose lexicon label contradicts their star label (positive against negative)."""
     df = latest_reviews(spark, data_dir, "stars", "text")
     df = scored(df, spark, data_dir, "review_id").withColumn("star_label", R.star_label("stars"))
-    clash = (((F.col("star_label") == "positive") & (F.col("sentiment_label") == "negative"))
-             | ((F.col("star_label") == "negative") & (F.col("sentiment_label") == "positive")))
+    # Spark computes the score inside this filter. The label compares it up to three times, each with a new scoring of
+    # the text, so the filter compares the score itself, by the label's own bounds.
+    clash = (((F.col("star_label") == "positive") & (F.col("sentiment_score") <= NEGATIVE_AT))
+             | ((F.col("star_label") == "negative") & (F.col("sentiment_score") >= POSITIVE_AT)))
     return df.filter(clash).select("review_id", "stars", "sentiment_score", "sentiment_label")
 
 

@@ -251,5 +251,8 @@ def test_rating_sentiment_mismatch_on_odd_rows(spark):
         row("m", "even", 1.0, "good bad", 1.0), row("n", "agreed", 1.0, "bad", 1.0),
     ]), folder, "raw_reviews")
     write_table(spark.createDataFrame([("good", 1), ("bad", -1)], "term string, valence int"), folder, "lexicon")
-    got = {tuple(r) for r in reviews.rating_sentiment_mismatch(spark, folder).collect()}
-    assert got == {("praised", 1.0, 0.25, "positive"), ("panned", 5.0, -0.25, "negative"), ("turned", 2.0, 0.25, "positive")}
+    found = reviews.rating_sentiment_mismatch(spark, folder)
+    assert {tuple(r) for r in found.collect()} == {
+        ("praised", 1.0, 0.25, "positive"), ("panned", 5.0, -0.25, "negative"), ("turned", 2.0, 0.25, "positive")}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") == 3  # the text is scored once for either kind of mismatch, and once for the result
